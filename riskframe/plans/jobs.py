@@ -31,6 +31,7 @@ from riskframe.operators.sampling import stratified_folds, stratified_holdout
 from riskframe.operators.submission import assemble_submission
 from riskframe.plans.features import LendingTables, build_feature_tables
 from riskframe.plans.prepare import PreparedTrain, prepare_test, prepare_train
+from riskframe.session import checkpoint_root
 from riskframe.sources.sinks import load_model, save_model, write_headed_csv, write_importances
 from riskframe.sources.tables import KEY, LABEL, read_table
 
@@ -59,9 +60,12 @@ def fit_boosting(prepared: PreparedTrain, settings: BoostingSettings, rows: Data
     table = prepared.table if rows is None else rows
     assembler = PredictorAssembler(strategy="low").fit(table)
     folded = stratified_folds(table, LABEL, KEY, k=settings.folds, seed=settings.fold_seed)
-    matrix = assembler.transform(folded).select("features", "label", "fold").persist(StorageLevel.MEMORY_AND_DISK)
+    # A reliable checkpoint cuts the feature-building lineage: the many
+    # plans built during tuning stay small, and a lost executor re-reads the
+    # matrix instead of rebuilding the feature table.
+    checkpoint_root(spark)
+    matrix = assembler.transform(folded).select(F.col(KEY).alias("_row"), "features", "label", "fold").checkpoint()
     tuned = tune_and_fit(matrix, settings)
-    matrix.unpersist()
     pipeline = PipelineModel([prepared.constant, prepared.encoder, assembler, tuned.model])
     return BoostingRun(
         prepared=prepared,
