@@ -1,0 +1,5 @@
+"""Continuous processing.
+
+Every input of the lending jobs is a finite table read in one batch, and
+every job is a batch job; nothing here runs as a stream.
+"""
