@@ -209,25 +209,23 @@ def _typed_value(df: DataFrame, c: str):
     return as_long, as_double, as_text
 
 
-def distinct_counts(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Exact number of distinct values per column, NULL and NaN excluded.
-
-    The table is unpivoted to (column, value) pairs and deduplicated with a
-    grouped aggregate; map-side combining removes most repeats before the
-    shuffle.  This avoids one `count(DISTINCT)` per column, which Spark
-    would run as an Expand of every row once per column.
-    """
-    columns = columns if columns is not None else list(df.columns)
+def _typed_entries(df: DataFrame, columns: list[str]):
     entries = []
     for i, c in enumerate(columns):
         lv, dv, sv = _typed_value(df, c)
         entries.append(F.struct(F.lit(i).alias("_i"), lv.alias("_l"), dv.alias("_d"), sv.alias("_s")))
-    pairs = (
-        df.select(F.inline(F.array(*entries)))
+    return entries
+
+
+def _present_values(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Long form (_i, _l, _d, _s) of every present, non-NaN value, one typed slot set per row."""
+    return (
+        df.select(F.inline(F.array(*_typed_entries(df, columns))))
         .where(F.col("_l").isNotNull() | F.col("_d").isNotNull() | F.col("_s").isNotNull())
-        .distinct()
     )
-    per_column = pairs.groupBy("_i").agg(F.count(F.lit(1)).alias("n_distinct"))
+
+
+def _with_names(df: DataFrame, columns: list[str], per_column: DataFrame) -> DataFrame:
     names = df.sparkSession.createDataFrame(list(enumerate(columns)), "_i int, column string")
     return (
         names.join(per_column, "_i", "left")
@@ -235,33 +233,39 @@ def distinct_counts(df: DataFrame, columns: list[str] | None = None) -> DataFram
     )
 
 
+def distinct_counts(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Exact number of distinct values per column, NULL and NaN excluded.
+
+    The table is unpivoted to (column, value) pairs and deduplicated with a
+    grouped aggregate; map-side combining removes most repeats before the
+    shuffle.  This avoids one `count(DISTINCT)` per column, which Spark
+    would run as an Expand of every row once per column.
+    """
+    columns = columns if columns is not None else list(df.columns)
+    pairs = _present_values(df, columns).distinct()
+    per_column = pairs.groupBy("_i").agg(F.count(F.lit(1)).alias("n_distinct"))
+    return _with_names(df, columns, per_column)
+
+
 def distinct_counts_approx(df: DataFrame, columns: list[str] | None = None, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct values per column in one pass (HyperLogLog++).
+    """Estimated distinct values per column in one pass (HyperLogLog++ per column).
 
-    Exact for 0 and 1: a column with no value reports 0, and one whose
-    minimum equals its maximum reports 1, so single-valued columns are
-    still recognised.
+    Values are unpivoted and sketched per column, so each task holds one
+    sketch per column it has seen.  Exact for 0 and 1: a column with no
+    value reports 0, and one whose smallest value equals its largest
+    reports 1, so single-valued columns are still recognised.
     """
     columns = columns if columns is not None else list(df.columns)
-    aggs = []
-    for i, c in enumerate(columns):
-        x = F.when(~missing(df, c), F.col(c))
-        aggs += [
-            F.count(x).alias(f"_n{i}"),
-            F.min(x).alias(f"_lo{i}"),
-            F.max(x).alias(f"_hi{i}"),
-            F.approx_count_distinct(x, rsd).alias(f"_a{i}"),
-        ]
-    wide = df.agg(*aggs)
-    structs = [
-        F.struct(
-            F.lit(i).alias("_i"),
-            F.lit(c).alias("column"),
-            F.when(F.col(f"_n{i}") == 0, F.lit(0).cast("bigint"))
-            .when(F.col(f"_lo{i}") == F.col(f"_hi{i}"), F.lit(1).cast("bigint"))
-            .otherwise(F.greatest(F.col(f"_a{i}"), F.lit(2).cast("bigint")))
-            .alias("n_distinct"),
-        )
-        for i, c in enumerate(columns)
-    ]
-    return rows_from_structs(wide, structs)
+    value = F.struct("_l", "_d", "_s")
+    sketched = _present_values(df, columns).groupBy("_i").agg(
+        F.min(value).alias("_lo"),
+        F.max(value).alias("_hi"),
+        F.approx_count_distinct(F.xxhash64("_l", "_d", "_s"), rsd).alias("_a"),
+    )
+    per_column = sketched.select(
+        "_i",
+        F.when(F.col("_lo") == F.col("_hi"), F.lit(1).cast("bigint"))
+        .otherwise(F.greatest(F.col("_a"), F.lit(2).cast("bigint")))
+        .alias("n_distinct"),
+    )
+    return _with_names(df, columns, per_column)
