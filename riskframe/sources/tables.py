@@ -195,7 +195,8 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a headed CSV export of a lending table.
 
     Columns bind by header name, not position.  Every field is read as text,
-    the missing-value tokens become NULL, and the declared types are applied.
+    the missing-value tokens become NULL, and the declared types are applied
+    to the declared columns the file has, in declared order.
     """
     raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
     cleaned = raw.select(
@@ -204,7 +205,8 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
             for c in raw.columns
         ]
     )
-    return apply_schema(cleaned, SCHEMAS[name])
+    present = set(raw.columns)
+    return apply_schema(cleaned, [(c, t) for c, t in SCHEMAS[name] if c in present])
 
 
 def application_scan(spark: SparkSession, folder: str) -> DataFrame:
