@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators.derived import DERIVED_COLUMNS, add_derived_features
@@ -27,6 +26,7 @@ from riskframe.operators.rollups import (
     history_features,
 )
 from riskframe.operators.selection import ColumnSelectModel, SparseColumnFilter
+from riskframe.session import checkpoint_root
 from riskframe.sources.tables import KEY, LABEL, read_table
 
 HISTORY_TABLES = [r.table for r in HISTORY_ROLLUPS]
@@ -83,15 +83,19 @@ class FeatureTables:
 def build_feature_tables(tables: LendingTables, with_test: bool = True) -> FeatureTables:
     """Train table pruned by the 10% missing rule, and the test table with the same columns minus the label.
 
-    The rollup is computed once for both tables and kept for the second use.
+    The rollup is computed once for both tables.  It and the unpruned
+    training table are written as reliable checkpoints: the pruning fit and
+    every later use read them back instead of recomputing five aggregations,
+    no executor memory stays pinned, and a lost executor costs a re-read.
     """
+    checkpoint_root(tables.train.sparkSession)
     if with_test and tables.test is not None:
-        rollup = all_applicant_rollup(tables).persist(StorageLevel.MEMORY_AND_DISK)
+        rollup = all_applicant_rollup(tables).checkpoint()
         unpruned = with_rollup(tables.train, rollup)
     else:
         rollup = None
         unpruned = unpruned_train_features(tables)
-    unpruned = unpruned.persist(StorageLevel.MEMORY_AND_DISK)
+    unpruned = unpruned.checkpoint()
     pruning = SparseColumnFilter(threshold=SPARSE_THRESHOLD).fit(unpruned)
     train = pruning.transform(unpruned)
     test = None
