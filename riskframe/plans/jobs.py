@@ -64,7 +64,7 @@ def fit_boosting(prepared: PreparedTrain, settings: BoostingSettings, rows: Data
     # plans built during tuning stay small, and a lost executor re-reads the
     # matrix instead of rebuilding the feature table.
     checkpoint_root(spark)
-    matrix = assembler.transform(folded).select(F.col(KEY).alias("_row"), "features", "label", "fold").checkpoint()
+    matrix = assembler.transform(folded).select("features", "label", "fold").checkpoint()
     tuned = tune_and_fit(matrix, settings)
     pipeline = PipelineModel([prepared.constant, prepared.encoder, assembler, tuned.model])
     return BoostingRun(
