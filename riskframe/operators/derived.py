@@ -22,7 +22,7 @@ def add_derived_features(applications: DataFrame) -> DataFrame:
     """Append the income flag and five plain ratios (never scaled by 100).
 
     DAYS_EMPLOYED is used as stored: the placeholder for people without a job
-    gives a negative ratio, as the original feature set does.
+    gives a negative ratio, and the feature keeps it.
     """
     c = F.col
     return applications.withColumns(

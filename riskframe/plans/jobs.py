@@ -165,8 +165,8 @@ def forest_submission(tables: LendingTables, template: DataFrame, folder: str,
                       settings: ForestSettings = ForestSettings()) -> DataFrame:
     """A random forest regressor on the 0/1 label, mean-filled gaps, every test application scored.
 
-    Training rows are filled with training means and test rows with test
-    means, as the original job does.  Every predictor is considered at each
+    Each table is filled with its own means: training rows with training
+    means, test rows with test means.  Every predictor is considered at each
     split.
     """
     features = build_feature_tables(tables)

@@ -3,8 +3,7 @@
 Training: single-valued columns are dropped and every text column is
 replaced by its integer code.  Test: the training predictors are selected
 by name (so both sides always have the same layout) and the text columns
-are coded from the test table's own values, as the original scoring jobs
-do.  SK_ID_CURR stays a predictor, as in the original jobs.
+are coded from the test table's own values.  SK_ID_CURR stays a predictor.
 """
 
 from __future__ import annotations
