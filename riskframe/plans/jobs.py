@@ -159,6 +159,9 @@ class ForestSettings:
     seed: int = 0
     max_depth: int = 10
     max_bins: int = 32
+    # Memory for split statistics per pass: more nodes are split per pass
+    # over the data, so a deep forest needs fewer passes.
+    max_memory_mb: int = 1024
 
 
 def forest_submission(tables: LendingTables, template: DataFrame, folder: str,
@@ -175,6 +178,7 @@ def forest_submission(tables: LendingTables, template: DataFrame, folder: str,
     forest = RandomForestRegressor(
         featuresCol="features", labelCol="label", numTrees=settings.trees, seed=settings.seed,
         featureSubsetStrategy="all", maxDepth=settings.max_depth, maxBins=settings.max_bins,
+        maxMemoryInMB=settings.max_memory_mb, cacheNodeIds=True, checkpointInterval=10,
     ).fit(train_assembler.transform(prepared.table))
     prepared_test = prepare_test(features.test, prepared.predictors)
     test_assembler = PredictorAssembler(strategy="mean").fit(prepared_test)
