@@ -33,17 +33,21 @@ from pyspark.sql import types as T
 
 MISSING_TEXT = "nan"
 BROADCAST_CODES = 1_000_000
+RANK_SLICE = 1_000_000
 
 
 def text_columns(df: DataFrame, exclude: tuple[str, ...] = ()) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType) and f.name not in exclude]
 
 
-def category_code_table(df: DataFrame, columns: list[str]) -> DataFrame:
+def category_code_table(df: DataFrame, columns: list[str], values_per_task: int = RANK_SLICE) -> DataFrame:
     """(column, value, code): every distinct value of each text column with its code.
 
-    The ranking window is partitioned by column, so it holds the distinct
-    values of one column, not its rows.
+    Codes are ranks among a column's distinct values.  Small code lists are
+    ranked in a window per column.  When a column has more distinct values
+    than one task should sort, the values are range-partitioned, each slice
+    is ranked on its own, and the slice sizes (one row per column and slice)
+    give the offsets; no task ever holds a whole column.
     """
     schema = "column string, value string, code bigint"
     if not columns:
@@ -53,8 +57,20 @@ def category_code_table(df: DataFrame, columns: list[str]) -> DataFrame:
         for c in columns
     ]
     distinct = df.select(F.inline(F.array(*entries))).distinct()
-    order = Window.partitionBy("column").orderBy("value")
-    return distinct.select("column", "value", (F.row_number().over(order) - 1).cast("bigint").alias("code"))
+    largest = distinct.groupBy("column").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).collect()[0][0] or 0
+    if largest <= values_per_task:
+        order = Window.partitionBy("column").orderBy("value")
+        return distinct.select("column", "value", (F.row_number().over(order) - 1).cast("bigint").alias("code"))
+    slices = max(1, -(-largest // values_per_task)) * len(columns)
+    ranged = distinct.repartitionByRange(slices, "column", "value").withColumn("_slice", F.spark_partition_id())
+    sizes = ranged.groupBy("column", "_slice").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("column").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per (column, slice): small, so broadcast to the values.
+    offsets = sizes.select("column", "_slice", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy("column", "_slice").orderBy("value")
+    return ranged.join(F.broadcast(offsets), ["column", "_slice"]).select(
+        "column", "value", (F.col("_offset") + F.row_number().over(inside) - 1).cast("bigint").alias("code")
+    )
 
 
 def apply_codes(df: DataFrame, codes: DataFrame, sizes: dict[str, int]) -> DataFrame:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 
-from riskframe.operators.encoding import CategoryEncoder, CategoryEncoderModel
+from riskframe.operators.encoding import CategoryEncoder, CategoryEncoderModel, category_code_table
 from riskframe.operators.selection import (
     ConstantColumnFilter,
     SparseColumnFilter,
@@ -47,3 +48,14 @@ def test_encoder_survives_save_and_load(spark):
     model.write().save(path)
     loaded = CategoryEncoderModel.load(path)
     assert sorted(loaded.transform(df).collect()) == sorted(model.transform(df).collect())
+
+
+def test_sliced_ranking_gives_the_same_codes(spark):
+    rng = random.Random(5)
+    words = ["".join(rng.choice("aAbB zé") for _ in range(rng.randint(0, 6))) for _ in range(400)]
+    df = spark.createDataFrame([(w if w else None, w[::-1]) for w in words], "x string, y string")
+    whole = sorted(tuple(r) for r in category_code_table(df, ["x", "y"]).collect())
+    sliced = sorted(tuple(r) for r in category_code_table(df, ["x", "y"], values_per_task=7).collect())
+    assert whole == sliced
+    xs = sorted({w if w else "nan" for w in words}, key=lambda v: v.encode("utf-8"))
+    assert [v for c, v, _ in sorted(whole, key=lambda t: (t[0], t[2])) if c == "x"] == xs
