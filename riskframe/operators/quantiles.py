@@ -88,7 +88,10 @@ def exact_ranks(long: DataFrame, groups: list[str], value: str,
     def in_range(ranges_df: DataFrame) -> DataFrame:
         # The range table has one row per open (group, interval): a few per
         # wanted rank, never per data row, so broadcasting it is safe.
-        joined = vals.join(F.broadcast(ranges_df), groups)
+        on = [vals[g].eqNullSafe(ranges_df[g]) for g in groups]
+        joined = vals.join(F.broadcast(ranges_df), on).select(
+            *[vals[g] for g in groups], vals[value], "_rid", "_lo", "_hi"
+        )
         return joined.where((v >= F.col("_lo")) & (v <= F.col("_hi")))
 
     passes = 0

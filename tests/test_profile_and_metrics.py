@@ -29,12 +29,13 @@ def test_exact_ranks_match_sorting_when_refinement_is_forced(spark, monkeypatch)
     rng = random.Random(7)
     values = [rng.choice([rng.gauss(0, 1), rng.expovariate(0.001), 5.0]) for _ in range(3000)]
     values += [float("inf"), float("-inf"), float("nan")]
-    df = spark.createDataFrame([("a", v) for v in values] + [("b", 1.0)], "g string, v double")
+    df = spark.createDataFrame([("a", v) for v in values] + [("b", 1.0), (None, 2.0), (None, 3.0)], "g string, v double")
     ranks = {0, 1, 17, 1500, 2999, 3001}
-    found = quantiles.exact_ranks(df, ["g"], "v", {("a",): ranks, ("b",): {0}})
+    found = quantiles.exact_ranks(df, ["g"], "v", {("a",): ranks, ("b",): {0}, (None,): {1}})
     ordered = sorted(v for v in values if not math.isnan(v))
     assert found[("a",)] == {r: ordered[r] for r in ranks}
     assert found[("b",)] == {0: 1.0}
+    assert found[(None,)] == {1: 3.0}
 
 
 def test_histogram_uses_freedman_diaconis_bins(spark):
