@@ -29,18 +29,27 @@ WINDOW_LIMIT = 200_000
 MAX_PASSES = 8
 
 
+class RankValues(defaultdict):
+    """{group: {rank: value}}, plus `counts`: the number of values of each group."""
+
+    def __init__(self):
+        super().__init__(dict)
+        self.counts: dict[tuple, int] = {}
+
+
 def _finite_values(long: DataFrame, value: str) -> DataFrame:
     v = F.col(value)
     return long.where(v.isNotNull() & ~F.isnan(v))
 
 
 def exact_ranks(long: DataFrame, groups: list[str], value: str,
-                wanted: dict[tuple, set[int]]) -> dict[tuple, dict[int, float]]:
+                wanted) -> RankValues:
     """Values at 0-based ranks of the ascending order of `value` within each group.
 
     `long` holds (groups..., value) with `value` DOUBLE; NULL and NaN are ignored.
-    `wanted` maps a group tuple to the ranks needed; the result maps the same
-    tuples to {rank: value}.
+    `wanted` maps a group tuple to the ranks needed, or is a function from a
+    group's number of values to its ranks; the result maps group tuples to
+    {rank: value}.
     """
     spark = long.sparkSession
     vals = _finite_values(long, value)
@@ -54,15 +63,21 @@ def exact_ranks(long: DataFrame, groups: list[str], value: str,
         F.max(F.when(F.abs(v) != F.lit(inf), v)).alias("_hi"),
     ).collect()
 
-    result: dict[tuple, dict[int, float]] = defaultdict(dict)
+    result = RankValues()
+    counts = result.counts
     # open targets: (group, rank) -> [lo, hi, rank among finite values in [lo, hi], size of range]
     open_targets: dict[tuple, list] = {}
     for row in stats:
         key = tuple(row[g] for g in groups)
-        if key not in wanted:
-            continue
         neg, pos, n = row["_neg"], row["_pos"], row["_n"]
-        for rank in wanted[key]:
+        if callable(wanted):
+            ranks = wanted(n)
+        elif key in wanted:
+            ranks = wanted[key]
+        else:
+            continue
+        counts[key] = n
+        for rank in ranks:
             if rank < 0 or rank >= n:
                 continue
             if rank < neg:
@@ -169,20 +184,17 @@ def interpolate(lo_value: float, hi_value: float, frac: float) -> float:
 def exact_quantiles(long: DataFrame, groups: list[str], value: str,
                     probs: list[float]) -> dict[tuple, list[float | None]]:
     """Linearly interpolated quantiles per group (position p * (count - 1) of the sorted values)."""
-    counts = {
-        tuple(r[g] for g in groups): r["_n"]
-        for r in _finite_values(long, value).groupBy(*groups).agg(F.count(value).alias("_n")).collect()
-    }
-    wanted: dict[tuple, set[int]] = {}
-    for key, n in counts.items():
+
+    def ranks_for(n: int) -> set[int]:
         ranks: set[int] = set()
         for p in probs:
             lo, hi, _ = interpolation_ranks(n, p)
             ranks.update((lo, hi))
-        wanted[key] = ranks
-    found = exact_ranks(long, groups, value, wanted)
+        return ranks
+
+    found = exact_ranks(long, groups, value, ranks_for)
     out: dict[tuple, list[float | None]] = {}
-    for key, n in counts.items():
+    for key, n in found.counts.items():
         values = []
         for p in probs:
             lo, hi, frac = interpolation_ranks(n, p)

@@ -57,3 +57,10 @@ def test_predictors_exclude_label_and_single_valued_columns(spark, small_folder)
     assert report["FLAG_MOBIL"] is True and "FLAG_MOBIL" not in predictors
     matrix = feature_reports.training_matrix_query(spark, small_folder).limit(3).collect()
     assert all(len(r["features"]) == len(predictors) for r in matrix)
+
+
+def test_feature_plan_has_one_aggregation_per_history_and_no_python(spark, small_folder):
+    plan = unpruned_train_features(LendingTables.read(spark, small_folder))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("HashAggregate(keys=[SK_ID_CURR") == 10  # partial and final for each of five histories
+    assert "Python" not in plan and "ArrowEval" not in plan
+    assert plan.count("FileScan parquet") == 6
