@@ -16,12 +16,3 @@ def rows_from_structs(df: DataFrame, structs: list[Column]) -> DataFrame:
     """Emit one output row per struct for every input row."""
     return df.select(F.inline(F.array(*structs)))
 
-
-def unpivot_values(df: DataFrame, columns: list[str], keep: list[str] | None = None,
-                   value_type: str = "double", name_col: str = "column", value_col: str = "value") -> DataFrame:
-    """Long form (keep..., column, value) of the listed columns, values cast to one type."""
-    keep = keep or []
-    entries = [
-        F.struct(F.lit(c).alias(name_col), F.col(c).cast(value_type).alias(value_col)) for c in columns
-    ]
-    return df.select(*keep, F.inline(F.array(*entries)))
