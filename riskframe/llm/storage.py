@@ -1,0 +1,17 @@
+"""Intermediate tables on the storage that all executors share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from riskframe.session import job_folder
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table once to a new folder under `spark.checkpoint.dir` and read it back.
+
+    What follows then reads the rows instead of computing them again, also after losing an executor.
+    """
+    folder = job_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
