@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from riskframe.llm.words import WordTable, offsets
+from riskframe.llm.words import SLICE_BYTES, WordTable, offsets
 
 # Characters that change their meaning next to white space or as part of a special token: such texts are encoded whole.
 SPECIAL = re.compile("[\x1c-\x1fΣ]|<\\|")
@@ -40,16 +41,17 @@ class TextEncoder:
         steps = (parts["pre_tokenizer"] or {}).get("pretokenizers") or []
         cleaning = (parts["normalizer"] or {}).get("normalizers") or []
         self.by_word = [s["type"] for s in steps] == ["Split", "ByteLevel"] and [s["type"] for s in cleaning] == ["NFC", "Replace", "Lowercase"] and steps[0]["invert"]
+        self.merge = self.tokenizer.model.tokenize
         if self.by_word:
             self.pieces = regex.compile(steps[0]["pattern"]["Regex"]).findall
             shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
             hidden = [b for b in range(256) if b not in shown]
             self.as_sign = {b: 256 + i for i, b in enumerate(hidden)}
-        self.table, self.known, self.ids = WordTable(self._rows, 400_000), {}, []
+        self.table, self.known, self.ids = WordTable(self._rows, 1_000_000), {}, []
 
     def _piece(self, piece: str) -> list[int]:
         signs = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.as_sign)
-        self.known[piece] = ids = [t.id for t in self.tokenizer.model.tokenize(signs)]
+        self.known[piece] = ids = [t.id for t in self.merge(signs)]
         return ids
 
     def _rows(self, words: list[str]) -> np.ndarray:
@@ -59,7 +61,7 @@ class TextEncoder:
         fresh, counts, known = [], [], self.known
         for word in words:
             if LATIN.fullmatch(word):
-                ids = [i for p in self.pieces(word) for i in (known.get(p) or self._piece(p))]
+                ids = [i for p in ((word,) if word.isalpha() else self.pieces(word)) for i in (known.get(p) or self._piece(p))]
             else:
                 ids = self.tokenizer.encode(word, add_special_tokens=False).ids
             fresh += ids
@@ -68,13 +70,33 @@ class TextEncoder:
         self.ids = np.concatenate([self.ids, np.array(fresh, np.uint32)])
         return np.column_stack([starts, counts]).astype(np.int64).reshape(-1, 2)
 
-    def __call__(self, text: str | None) -> np.ndarray:
-        text = text or ""
-        if not self.by_word or SPECIAL.search(text):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-        starts, counts = self.table.rows[numbers].T if len(numbers := self.table.numbers(text.lower().split())) else np.zeros((2, 0), np.int64)
-        bounds = offsets(counts)
-        return self.ids[np.repeat(starts - bounds[:-1], counts) + np.arange(bounds[-1])]
+    def __call__(self, texts: list[str | None]) -> list[np.ndarray]:
+        """The ids of each text; null counts as empty.  The words of about `SLICE_BYTES` of text are looked up together."""
+        out: list[np.ndarray] = []
+        for first, stop in _runs(texts):
+            part = [t or "" for t in texts[first:stop]]
+            alone = {i for i, t in enumerate(part) if not self.by_word or SPECIAL.search(t)}
+            words = [[] if i in alone else t.lower().split() for i, t in enumerate(part)]
+            numbers = self.table.numbers([w for text in words for w in text])
+            starts, counts = self.table.rows[numbers].T
+            bounds = offsets(counts)
+            ids = self.ids[np.repeat(starts - bounds[:-1], counts) + np.arange(bounds[-1])]
+            cuts = bounds[offsets(map(len, words))]
+            for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
+                out.append(np.array(self.tokenizer.encode(part[i], add_special_tokens=False).ids, np.uint32) if i in alone else ids[a:b])
+        return out
+
+
+def _runs(texts: list[str | None]) -> Iterator[tuple[int, int]]:
+    """Neighbouring texts of about `SLICE_BYTES` characters together."""
+    first = size = 0
+    for i, text in enumerate(texts):
+        size += len(text or "")
+        if size >= SLICE_BYTES:
+            yield first, i + 1
+            first, size = i + 1, 0
+    if first < len(texts):
+        yield first, len(texts)
 
 
 class RoomTree:
@@ -151,8 +173,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", t
     kind = docs.schema[id_column].dataType.simpleString()
 
     def run(key, table):
-        encode = _encoder(tokenizer)
-        tokens = [np.append(encode(t), np.uint32(end_id)).astype("<u4") for t in table.column("text").to_pylist()]
+        tokens = [np.append(ids, np.uint32(end_id)).astype("<u4") for ids in _encoder(tokenizer)(table.column("text").to_pylist())]
         rows = [(d, start, size, number, at) for number, sequence in enumerate(pack([len(t) for t in tokens], capacity)) for (d, start, size), at in zip(sequence, offsets(p[2] for p in sequence))]
         document, start, length, sequence, offset = np.array(rows, np.int64).reshape(-1, 5).T
         return pa.table({
