@@ -99,7 +99,8 @@ def nearest_vectors(
     placed = "id bigint, v array<double>, keys array<bigint>"
     candidates = stored(distinct.mapInArrow(place, placed), "placed-vectors")
     asked = stored(usable(queries).mapInArrow(place, placed), "placed-queries")
-    cuts = [i / ranges for i in range(1, ranges)]
+    ranges = max(1, min(ranges, candidates.count() // max(64, 4 * k)))  # a small table is one range
+    cuts = [i / ranges for i in range(1, ranges)] or [0.5]
     edges = candidates.agg(F.count("*"), *(F.percentile_approx(F.col("keys")[c], cuts, 10_000) for c in range(curves))).first()
     total, around = edges[0], max(1, round(reach * ranges))
     parts = max(1, -(-total // (ranges * block_rows)))
@@ -107,7 +108,7 @@ def nearest_vectors(
 
     def spot(c):
         """The number of the range on curve c that holds a row's key."""
-        return F.size(F.filter(F.array(*map(F.lit, edges[c + 1] or [0])), lambda e: e < F.col("keys")[c]))
+        return F.size(F.filter(F.array(*map(F.lit, edges[c + 1] or [0])), lambda e: e < F.col("keys")[c])) if ranges > 1 else F.lit(0)
 
     def on_curves(df):
         where = F.explode(F.array(*(F.struct(F.lit(c).alias("curve"), spot(c).alias("range")) for c in range(curves))))
