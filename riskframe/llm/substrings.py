@@ -29,7 +29,8 @@ from riskframe.llm.words import WordTable, offsets, slices
 BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 BACK = np.uint64(pow(int(BASE), -1, 1 << 64))
 PIECE_WINDOWS = 1_000_000
-OWNER = "document hash"
+OWNER, BUCKET = "document hash", "document bucket"
+BUCKET_BYTES = 8_000_000
 
 
 class WindowHashes:
@@ -116,25 +117,31 @@ def _announce(window: int, parts: int):
     return run
 
 
-def _count(table: pa.Table) -> pa.Table:
-    """Tell each document which of its windows in this part of the hash range occur more than once."""
-    known = table.column("known").to_pylist()
-    hashes = [np.frombuffer(h, np.uint64) for h in table.column("hashes").to_pylist()]
-    counted = [h for h, k in zip(hashes, known) if k is not None] + [h for h, k in zip(hashes, known) if k]
-    repeated = _repeated(np.concatenate([*counted, np.zeros(0, np.uint64)]))
-    owners_out, hashes_out = [], []
-    for h, k, owners, sizes in zip(hashes, known, table.column("owners").to_pylist(), table.column("sizes").to_pylist()):
-        if k:
-            continue
-        owner = np.repeat(np.frombuffer(owners, np.int64), np.frombuffer(sizes, np.uint32))
-        if k is False:
-            hit = _among(h, repeated)
-            h, owner = h[hit], owner[hit]
-        if len(h):
-            starts = _run_starts(owner)
-            owners_out += owner[starts].tolist()
-            hashes_out += [x.tobytes() for x in np.split(h, starts[1:])]
-    return pa.table({OWNER: pa.array(owners_out, pa.int64()), "repeated": pa.array(hashes_out, pa.binary())})
+def _count(buckets: int):
+    """Find the windows in one part of the hash range that occur more than once, packed by bucket of documents."""
+
+    def run(table: pa.Table) -> pa.Table:
+        known = table.column("known").to_pylist()
+        hashes = [np.frombuffer(h, np.uint64) for h in table.column("hashes").to_pylist()]
+        counted = [h for h, k in zip(hashes, known) if k is not None] + [h for h, k in zip(hashes, known) if k]
+        repeated = _repeated(np.concatenate([*counted, np.zeros(0, np.uint64)]))
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+        for h, k, owners, sizes in zip(hashes, known, table.column("owners").to_pylist(), table.column("sizes").to_pylist()):
+            if not k:
+                owner = np.repeat(np.frombuffer(owners, np.int64), np.frombuffer(sizes, np.uint32))
+                hit = _among(h, repeated) if k is False else slice(None)
+                found.append((owner[hit], h[hit]))
+        owner, told = map(np.concatenate, zip(*found))
+        bucket = np.mod(owner, buckets)
+        order = np.lexsort((owner, bucket))
+        runs = np.split(order, _run_starts(bucket[order])[1:]) if len(order) else []
+        return pa.table({
+            BUCKET: pa.array([int(bucket[at[0]]) for at in runs], pa.int64()),
+            "owners": pa.array([owner[at].tobytes() for at in runs], pa.binary()),
+            "repeated": pa.array([told[at].tobytes() for at in runs], pa.binary()),
+        })
+
+    return run
 
 
 def covered(repeated: np.ndarray, window: int) -> np.ndarray:
@@ -161,31 +168,36 @@ def remove_repeated_passages(
     size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(1, math.ceil(size / 6 / part_windows))  # a word and its space take six bytes or so
     packed = source.select(OWNER, "text").mapInArrow(_announce(window, parts), "part bigint, known boolean, owners binary, sizes binary, hashes binary")
-    told = packed.groupBy("part").applyInArrow(_count, f"`{OWNER}` bigint, repeated binary")
-    told = told.groupBy(OWNER).agg(F.collect_list("repeated").alias("repeated"))
-    joined = source.join(told, OWNER, "left").drop(OWNER)
+    buckets = max(1, math.ceil(size / BUCKET_BYTES))
+    told = packed.groupBy("part").applyInArrow(_count(buckets), f"`{BUCKET}` bigint, owners binary, repeated binary")
 
     schema = StructType([docs.schema[c] for c in kept]).add(text, "string")
     schema = StructType(schema.fields + StructType.fromDDL("n_words bigint, removed array<struct<start: int, stop: int>>").fields)
     arrow = to_arrow_schema(schema)
 
-    def cut(batches):
+    def cut(docs: pa.Table, told: pa.Table) -> pa.Table:
         hashes_of = WindowHashes(window)
-        for piece in slices(batches, "text"):
-            texts = piece.column("text").to_pylist()
+        owners = np.frombuffer(b"".join(told.column("owners").to_pylist()), np.int64)
+        order = np.argsort(owners, kind="stable")
+        owners, repeated = owners[order], np.frombuffer(b"".join(told.column("repeated").to_pylist()), np.uint64)[order]
+        done = [arrow.empty_table()]
+        for piece in slices(docs.to_batches(), "text"):
+            texts, own = piece.column("text").to_pylist(), piece.column(OWNER).to_numpy()
             words = [_words(t) for t in texts]
-            told = piece.column("repeated").to_pylist()
-            some = [i for i, r in enumerate(told) if r]
+            first, last = np.searchsorted(owners, own), np.searchsorted(owners, own, "right")
+            some = np.flatnonzero(first < last).tolist()
             hashes, bounds = hashes_of([words[i] for i in some])
             removed: list[list] = [[] for _ in texts]
             for k, i in enumerate(some):
-                mask = covered(_among(hashes[bounds[k] : bounds[k + 1]], np.sort(np.frombuffer(b"".join(told[i]), np.uint64))), window)
+                mask = covered(_among(hashes[bounds[k] : bounds[k + 1]], np.sort(repeated[first[i] : last[i]])), window)
                 edges = np.flatnonzero(np.diff(mask, prepend=False, append=False)).tolist()
                 removed[i] = [{"start": a, "stop": b} for a, b in zip(edges[::2], edges[1::2])]
                 texts[i] = b" ".join([w for w, gone in zip(words[i], mask.tolist()) if not gone]).decode()
             if tidy:
                 texts = [t if r else b" ".join(w).decode() for t, r, w in zip(texts, removed, words)]
             columns = [piece.column(j) for j in range(len(kept))] + [pa.array(texts, pa.string()), pa.array(map(len, words), pa.int64()), pa.array(removed, arrow.field("removed").type)]
-            yield pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(columns, arrow)], schema=arrow)
+            done.append(pa.Table.from_arrays([c.cast(f.type) for c, f in zip(columns, arrow)], schema=arrow))
+        return pa.concat_tables(done)
 
-    return joined.mapInArrow(cut, schema)
+    dealt = source.withColumn(BUCKET, F.pmod(OWNER, F.lit(buckets).cast("bigint")))
+    return dealt.groupBy(BUCKET).cogroup(told.groupBy(BUCKET)).applyInArrow(cut, schema)
