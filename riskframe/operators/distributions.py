@@ -45,10 +45,10 @@ def histogram_by_class(df: DataFrame, columns: list[str], label: str, max_bins:
         f"column string, {label} {df.schema[label].dataType.simpleString()}, _iqr double",
     )
     n, lo, hi = F.col("_n"), F.col("_lo"), F.col("_hi")
-    fd = F.ceil((hi - lo) / (2 * F.col("_iqr") * F.pow(n.cast("double"), F.lit(-1.0 / 3))))
+    fd = (hi - lo) / (2 * F.col("_iqr") * F.pow(n.cast("double"), F.lit(-1.0 / 3)))
     k = (
         F.when(hi == lo, F.lit(1))
-        .when(F.col("_iqr") > 0, F.least(F.lit(max_bins), fd.cast("int")))
+        .when(F.col("_iqr") > 0, F.ceil(F.least(F.lit(float(max_bins)), fd)).cast("int"))
         .otherwise(F.least(F.lit(max_bins), F.floor(F.sqrt(n.cast("double"))).cast("int")))
     )
     # One row per (column, label) pair: safe to broadcast.

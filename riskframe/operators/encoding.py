@@ -31,6 +31,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskframe.session import stored
+
 MISSING_TEXT = "nan"
 BROADCAST_CODES = 1_000_000
 RANK_SLICE = 1_000_000
@@ -43,11 +45,10 @@ def text_columns(df: DataFrame, exclude: tuple[str, ...] = ()) -> list[str]:
 def category_code_table(df: DataFrame, columns: list[str], values_per_task: int = RANK_SLICE) -> DataFrame:
     """(column, value, code): every distinct value of each text column with its code.
 
-    Codes are ranks among a column's distinct values.  Small code lists are
-    ranked in a window per column.  When a column has more distinct values
-    than one task should sort, the values are range-partitioned, each slice
-    is ranked on its own, and the slice sizes (one row per column and slice)
-    give the offsets; no task ever holds a whole column.
+    Codes are ranks among a column's distinct values.  The values are
+    range-partitioned, each slice is ranked on its own, and the slice sizes
+    (one row per column and slice) give the offsets; no task ever holds more
+    than about `values_per_task` values.
     """
     schema = "column string, value string, code bigint"
     if not columns:
@@ -57,12 +58,9 @@ def category_code_table(df: DataFrame, columns: list[str], values_per_task: int
         for c in columns
     ]
     distinct = df.select(F.inline(F.array(*entries))).distinct()
-    largest = distinct.groupBy("column").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).collect()[0][0] or 0
-    if largest <= values_per_task:
-        order = Window.partitionBy("column").orderBy("value")
-        return distinct.select("column", "value", (F.row_number().over(order) - 1).cast("bigint").alias("code"))
-    slices = max(1, -(-largest // values_per_task)) * len(columns)
-    ranged = distinct.repartitionByRange(slices, "column", "value").withColumn("_slice", F.spark_partition_id())
+    slices = max(1, -(-distinct.count() // values_per_task))
+    # Range bounds come from a sample, so the slices are written once and read for both uses below.
+    ranged = stored(distinct.repartitionByRange(slices, "column", "value").withColumn("_slice", F.spark_partition_id()), "category-slices")
     sizes = ranged.groupBy("column", "_slice").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("column").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     # One row per (column, slice): small, so broadcast to the values.

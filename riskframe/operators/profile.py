@@ -50,7 +50,10 @@ def preview_rows(df: DataFrame, key: str, n: int = 5) -> DataFrame:
 
 
 def null_profile(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Present count, missing count and missing share per column (default: numeric columns)."""
+    """Present count, missing count and missing share per column (default: numeric columns).
+
+    The share is NULL when the table has no rows.
+    """
     columns = columns if columns is not None else numeric_columns(df)
     aggs = [F.count(F.lit(1)).alias("_rows")] + [
         F.count_if(missing(df, c)).alias(f"_m{i}") for i, c in enumerate(columns)
@@ -61,7 +64,7 @@ def null_profile(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
             F.lit(c).alias("Features"),
             (F.col("_rows") - F.col(f"_m{i}")).alias("count"),
             F.col(f"_m{i}").alias("NullCount"),
-            (F.col(f"_m{i}") / F.col("_rows")).alias("NullRatio"),
+            F.try_divide(F.col(f"_m{i}"), F.col("_rows")).alias("NullRatio"),
         )
         for i, c in enumerate(columns)
     ]

@@ -41,15 +41,12 @@ def stratified_rank(df: DataFrame, label: str, key: str, seed: int,
 
 def holdout_quotas(counts: dict, fraction: float) -> dict:
     """Per label, how many rows go to the holdout: ceil(fraction * n) in all,
-    each label getting the floor or ceiling of its proportional share."""
-    n = sum(counts.values())
-    total = math.ceil(round(fraction * n, 9))
-    quotas, remainders = {}, []
-    for lab, c in counts.items():
-        quotas[lab] = (c * total) // n
-        remainders.append(((c * total) % n, str(lab), lab))
-    short = total - sum(quotas.values())
-    for _, _, lab in sorted(remainders, key=lambda r: (-r[0], r[1]))[:short]:
+    each label getting the floor or ceiling of `fraction` of its rows."""
+    total = math.ceil(round(fraction * sum(counts.values()), 9))
+    exact = {lab: round(fraction * c, 9) for lab, c in counts.items()}
+    quotas = {lab: math.floor(x) for lab, x in exact.items()}
+    uneven = sorted((lab for lab in counts if exact[lab] > quotas[lab]), key=lambda lab: (quotas[lab] - exact[lab], str(lab)))
+    for lab in uneven[: total - sum(quotas.values())]:
         quotas[lab] += 1
     return quotas
 

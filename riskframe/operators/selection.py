@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.columns import is_missing
 from riskframe.operators.profile import distinct_counts
 from riskframe.operators.reshape import rows_from_structs
+from riskframe.sources.tables import LABEL
 
 
 def _missing(df: DataFrame, c: str):
@@ -81,7 +82,8 @@ class ColumnSelectModel(Model, HasColumnList, DefaultParamsReadable, DefaultPara
         self._set(**self._input_kwargs)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.select(*self.getColumns())
+        # new applications have no label yet
+        return dataset.select(*[c for c in self.getColumns() if c != LABEL or c in dataset.columns])
 
 
 class SparseColumnFilter(Estimator, DefaultParamsReadable, DefaultParamsWritable):

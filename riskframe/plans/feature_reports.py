@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.operators.assembly import PredictorAssembler, column_means, training_matrix
+from riskframe.operators.metrics import roc_auc
 from riskframe.operators.sampling import stratified_folds, stratified_holdout
 from riskframe.operators.selection import constant_column_report, dropped_columns, sparse_column_report
 from riskframe.plans.features import (
@@ -144,13 +145,26 @@ def column_means_query(spark: SparkSession, folder: str) -> DataFrame:
 def mean_imputed_train(spark: SparkSession, folder: str) -> DataFrame:
     """The prepared training table with gaps and infinities replaced by training means."""
     prepared = prep.prepare_train(_train_features(spark, folder))
-    return PredictorAssembler(strategy="mean").fit(prepared.table).fill(prepared.table)
+    return PredictorAssembler(strategy="mean").fit(prepared.table).fill(prepared.table).withColumn(KEY, F.col(KEY).cast("bigint"))
 
 
 def mean_imputed_test(spark: SparkSession, folder: str) -> DataFrame:
     """The prepared test table with gaps and infinities replaced by test means."""
     test = prepare_test(spark, folder)
-    return PredictorAssembler(strategy="mean", labelCol=LABEL).fit(test).fill(test)
+    return PredictorAssembler(strategy="mean", labelCol=LABEL).fit(test).fill(test).withColumn(KEY, F.col(KEY).cast("bigint"))
+
+
+def single_predictor_auc(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each predictor alone ranks unpaid over repaid loans: the yardstick for a trained model.
+
+    Rows without a value are left out for that predictor only; `strength` is the AUC of the better direction.
+    """
+    prepared = prep.prepare_train(_train_features(spark, folder))
+    values = F.inline(F.array(*(F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in prepared.predictors)))
+    found = roc_auc(prepared.table.select(LABEL, values), LABEL, "value", ["column"])
+    columns = spark.createDataFrame([(c,) for c in prepared.predictors], "column string")
+    counted = {"positives": F.coalesce("positives", F.lit(0).cast("bigint")), "negatives": F.coalesce("negatives", F.lit(0).cast("bigint"))}
+    return columns.join(found, "column", "left").withColumns(counted).withColumn("strength", F.greatest("auc", 1 - F.col("auc")))
 
 
 def training_matrix_query(spark: SparkSession, folder: str) -> DataFrame:

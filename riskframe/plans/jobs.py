@@ -121,7 +121,10 @@ def holdout_validation(tables: LendingTables, folder: str, settings: BoostingSet
     )
     scores.write.parquet(f"{folder}/holdout_scores")
     scores = scores.sparkSession.read.parquet(f"{folder}/holdout_scores")
-    auc = roc_auc(scores, LABEL, "score").collect()[0]["auc"]
+    # written as one row, so that the figure outlives the run
+    report = f"{folder}/holdout_auc"
+    roc_auc(scores, LABEL, "score").coalesce(1).write.parquet(report)
+    auc = scores.sparkSession.read.parquet(report).first()["auc"]
     write_headed_csv(roc_curve(scores, LABEL, "score"), f"{folder}/holdout_roc_curve")
     return HoldoutRun(run=run, holdout_features=holdout_features, scores=scores, auc=auc)
 
@@ -136,6 +139,11 @@ def rescore_saved_model(holdout: HoldoutRun, folder: str, name: str = "reloaded_
     return holdout.scores.select(KEY, LABEL, F.col("score").alias("score_saved")).join(again, KEY, "left")
 
 
+def score_with_saved_model(model_path: str, features: DataFrame) -> DataFrame:
+    """Load a pipeline that an earlier run saved, and score feature rows with or without a label; nothing is fitted."""
+    return probability_of_default(load_model(model_path).transform(features)).select(KEY, "score")
+
+
 def score_test(run: BoostingRun, feature_test: DataFrame) -> DataFrame:
     """Probability of default per test application, on the training predictors selected by name."""
     prepared_test = prepare_test(feature_test, run.prepared.predictors)

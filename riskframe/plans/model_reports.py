@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators.boosting import SCORING, VALIDATION, round_selection
-from riskframe.operators.metrics import roc_curve
+from riskframe.operators.metrics import roc_auc, roc_curve
 from riskframe.plans import jobs
 from riskframe.plans.features import LendingTables, build_feature_tables
 from riskframe.plans.prepare import prepare_train
@@ -49,6 +49,19 @@ def holdout_roc_curve(spark: SparkSession, folder: str) -> DataFrame:
     return roc_curve(boosting_holdout_validation(spark, folder), LABEL, "score")
 
 
+def holdout_auc_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The exact AUC of the boosted model on the holdout, with the numbers of unpaid and repaid loans."""
+    return roc_auc(boosting_holdout_validation(spark, folder), LABEL, "score")
+
+
+def saved_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit and save the boosted model, then score the unlabelled applications from its path alone."""
+    out = job_folder(spark, "saved_model_scoring")
+    tables = LendingTables.read(spark, folder)
+    path = jobs.save_model(jobs.tuned_boosting(tables, out).pipeline, out, "model_to_load")
+    return jobs.score_with_saved_model(path, build_feature_tables(tables).test)
+
+
 def saved_model_rescore(spark: SparkSession, folder: str) -> DataFrame:
     """Holdout scores before saving the pipeline and after loading it back."""
     out = job_folder(spark, "saved_model_rescore")

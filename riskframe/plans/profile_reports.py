@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.columns import ratio
 from riskframe.operators import distributions, metrics, profile
 from riskframe.session import job_folder
-from riskframe.sources.tables import KEY, LABEL, read_table
+from riskframe.sources.tables import KEY, LABEL, read_table, table_path
 
 AMOUNT_COLUMNS = ["AMT_CREDIT", "AMT_GOODS_PRICE", "AMT_ANNUITY"]
 CATEGORY_COLUMNS = ["NAME_FAMILY_STATUS", "NAME_CONTRACT_TYPE", "NAME_EDUCATION_TYPE", "OCCUPATION_TYPE"]
@@ -25,11 +25,9 @@ def _train(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_shape(spark: SparkSession, folder: str) -> DataFrame:
-    """Row and column counts of both application tables."""
-    return profile.table_shape({
-        "application_train": _train(spark, folder),
-        "application_test": read_table(spark, folder, "application_test"),
-    })
+    """Row and column counts of both application tables, undeclared columns included."""
+    names = ("application_train", "application_test")
+    return profile.table_shape({name: spark.read.parquet(table_path(folder, name)) for name in names})
 
 
 def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
