@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskframe.operators import repayment
 from riskframe.operators.assembly import PredictorAssembler, column_means, training_matrix
+from riskframe.operators.drift import column_drift
 from riskframe.operators.metrics import roc_auc
 from riskframe.operators.sampling import stratified_folds, stratified_holdout
 from riskframe.operators.selection import constant_column_report, dropped_columns, sparse_column_report
@@ -22,7 +24,7 @@ from riskframe.plans.features import (
     unpruned_train_features,
 )
 from riskframe.plans import prepare as prep
-from riskframe.session import job_folder
+from riskframe.session import job_folder, stored
 from riskframe.sources.sinks import read_feature_table, write_feature_table
 from riskframe.sources.tables import KEY, LABEL, read_table
 from riskframe.sources.tables import application_scan as scan_applications
@@ -167,6 +169,18 @@ def single_predictor_auc(spark: SparkSession, folder: str) -> DataFrame:
     return columns.join(found, "column", "left").withColumns(counted).withColumn("strength", F.greatest("auc", 1 - F.col("auc")))
 
 
+def repayment_behaviour(spark: SparkSession, folder: str) -> DataFrame:
+    """How reliably the applicants of both application tables repaid the instalments of earlier loans."""
+    applicants = read_table(spark, folder, "application_train").select(KEY).unionByName(read_table(spark, folder, "application_test").select(KEY))
+    return repayment.repayment_behaviour(applicants, read_table(spark, folder, "installments_payments"))
+
+
+def train_test_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each feature of the applications to be scored differs from the training applications."""
+    features = build_feature_tables(_tables(spark, folder, with_test=True))
+    return column_drift(features.train, stored(features.test, "test-features"))
+
+
 def training_matrix_query(spark: SparkSession, folder: str) -> DataFrame:
     """Predictor values as one DOUBLE array per application, with the label."""
     prepared = prep.prepare_train(_train_features(spark, folder))

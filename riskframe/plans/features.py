@@ -26,7 +26,7 @@ from riskframe.operators.rollups import (
     history_features,
 )
 from riskframe.operators.selection import ColumnSelectModel, SparseColumnFilter
-from riskframe.session import checkpoint_root
+from riskframe.session import stored
 from riskframe.sources.tables import KEY, LABEL, read_table
 
 HISTORY_TABLES = [r.table for r in HISTORY_ROLLUPS]
@@ -35,7 +35,7 @@ SPARSE_THRESHOLD = 10.0
 
 @dataclass(frozen=True)
 class LendingTables:
-    """The raw tables of one lending book, read with their declared schemas."""
+    """The raw tables of one lending book; applications keep columns beyond the declared ones."""
 
     train: DataFrame
     test: DataFrame
@@ -44,8 +44,8 @@ class LendingTables:
     @classmethod
     def read(cls, spark: SparkSession, folder: str, with_test: bool = True) -> "LendingTables":
         return cls(
-            train=read_table(spark, folder, "application_train"),
-            test=read_table(spark, folder, "application_test") if with_test else None,
+            train=read_table(spark, folder, "application_train", undeclared=True),
+            test=read_table(spark, folder, "application_test", undeclared=True) if with_test else None,
             histories={t: read_table(spark, folder, t) for t in HISTORY_TABLES},
         )
 
@@ -84,18 +84,17 @@ def build_feature_tables(tables: LendingTables, with_test: bool = True) -> Featu
     """Train table pruned by the 10% missing rule, and the test table with the same columns minus the label.
 
     The rollup is computed once for both tables.  It and the unpruned
-    training table are written as reliable checkpoints: the pruning fit and
-    every later use read them back instead of recomputing five aggregations,
+    training table are written as Parquet: the pruning fit and every later use
+    read only the columns they need instead of recomputing five aggregations,
     no executor memory stays pinned, and a lost executor costs a re-read.
     """
-    checkpoint_root(tables.train.sparkSession)
     if with_test and tables.test is not None:
-        rollup = all_applicant_rollup(tables).checkpoint()
+        rollup = stored(all_applicant_rollup(tables), "applicant-histories")
         unpruned = with_rollup(tables.train, rollup)
     else:
         rollup = None
         unpruned = unpruned_train_features(tables)
-    unpruned = unpruned.checkpoint()
+    unpruned = stored(unpruned, "applicant-features")
     pruning = SparseColumnFilter(threshold=SPARSE_THRESHOLD).fit(unpruned)
     train = pruning.transform(unpruned)
     test = None

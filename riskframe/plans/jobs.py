@@ -21,17 +21,19 @@ from riskframe.operators.boosting import (
     SCORING,
     VALIDATION,
     BoostingSettings,
+    grid_frame,
     history_frame,
     importance_table,
     probability_of_default,
     tune_and_fit,
+    tune_grid,
 )
 from riskframe.operators.metrics import roc_auc, roc_curve
 from riskframe.operators.sampling import stratified_folds, stratified_holdout
 from riskframe.operators.submission import assemble_submission
 from riskframe.plans.features import LendingTables, build_feature_tables
 from riskframe.plans.prepare import PreparedTrain, prepare_test, prepare_train
-from riskframe.session import checkpoint_root
+from riskframe.session import stored
 from riskframe.sources.sinks import load_model, save_model, write_headed_csv, write_importances
 from riskframe.sources.tables import KEY, LABEL, read_table
 
@@ -48,11 +50,16 @@ class BoostingRun:
     final_trees: int
     best_round: int
     importances: DataFrame
+    grid: DataFrame | None = None
 
 
-def fit_boosting(prepared: PreparedTrain, settings: BoostingSettings, rows: DataFrame | None = None) -> BoostingRun:
+def fit_boosting(prepared: PreparedTrain, settings: BoostingSettings, rows: DataFrame | None = None,
+                 grid: tuple[list[int], list[float]] | None = None) -> BoostingRun:
     """Tune and fit boosted trees on the prepared table (or on `rows` of it).
 
+    `grid` holds tree depths and step sizes to choose from by cross-validation; without it those of
+    `settings` are used.
+
     The returned pipeline holds every preparation stage, so it scores a
     feature table directly.
     """
@@ -60,12 +67,14 @@ def fit_boosting(prepared: PreparedTrain, settings: BoostingSettings, rows: Data
     table = prepared.table if rows is None else rows
     assembler = PredictorAssembler(strategy="low").fit(table)
     folded = stratified_folds(table, LABEL, KEY, k=settings.folds, seed=settings.fold_seed)
-    # A reliable checkpoint cuts the feature-building lineage: the many
-    # plans built during tuning stay small, and a lost executor re-reads the
-    # matrix instead of rebuilding the feature table.
-    checkpoint_root(spark)
-    matrix = assembler.transform(folded).select("features", "label", "fold").checkpoint()
-    tuned = tune_and_fit(matrix, settings)
+    # Written once: the many plans built during tuning stay small, and a lost
+    # executor re-reads the matrix instead of rebuilding the feature table.
+    matrix = stored(assembler.transform(folded).select("features", "label", "fold"), "training-matrix")
+    if grid is None:
+        tuned, pairs = tune_and_fit(matrix, settings), None
+    else:
+        found = tune_grid(matrix, settings, *grid)
+        tuned, pairs = found.tuned, grid_frame(spark, found)
     pipeline = PipelineModel([prepared.constant, prepared.encoder, assembler, tuned.model])
     return BoostingRun(
         prepared=prepared,
@@ -75,6 +84,7 @@ def fit_boosting(prepared: PreparedTrain, settings: BoostingSettings, rows: Data
         final_trees=tuned.final_trees,
         best_round=tuned.best_round,
         importances=importance_table(spark, tuned.model.featureImportances, prepared.predictors),
+        grid=pairs,
     )
 
 
@@ -85,10 +95,10 @@ def publish_model(run: BoostingRun, folder: str, name: str) -> str:
 
 
 def tuned_boosting(tables: LendingTables, folder: str, settings: BoostingSettings = VALIDATION,
-                   name: str = "boosted_model") -> BoostingRun:
-    """Cross-validate the round count, refit on all training rows, save model and importances."""
+                   name: str = "boosted_model", grid: tuple[list[int], list[float]] | None = None) -> BoostingRun:
+    """Cross-validate the round count (and a grid, if given), refit on all training rows, save model and importances."""
     features = build_feature_tables(tables, with_test=False)
-    run = fit_boosting(prepare_train(features.train), settings)
+    run = fit_boosting(prepare_train(features.train), settings, grid=grid)
     publish_model(run, folder, name)
     return run
 

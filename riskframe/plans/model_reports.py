@@ -9,13 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators.boosting import SCORING, VALIDATION, round_selection
-from riskframe.operators.metrics import roc_auc, roc_curve
+from riskframe.operators.metrics import approval_table, roc_auc, roc_curve
 from riskframe.plans import jobs
 from riskframe.plans.features import LendingTables, build_feature_tables
 from riskframe.plans.prepare import prepare_train
 from riskframe.session import job_folder
 from riskframe.sources.tables import LABEL
 
+DEPTHS, STEP_SIZES = [2, 4], [0.05, 0.1]
+
 
 def tuned_boosting(spark: SparkSession, folder: str) -> DataFrame:
     """Cross-validated AUC per boosting round (at most 500, patience 25); the refit model is saved."""
@@ -23,6 +25,12 @@ def tuned_boosting(spark: SparkSession, folder: str) -> DataFrame:
     return run.history
 
 
+def tuned_boosting_with_feature_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Cross-validated AUC per tree depth, step size and round; the best pair is refitted and saved."""
+    out = job_folder(spark, "tuned_boosting_with_feature_grid")
+    return jobs.tuned_boosting(LendingTables.read(spark, folder, with_test=False), out, grid=(DEPTHS, STEP_SIZES)).grid
+
+
 def boosting_round_selection(spark: SparkSession, folder: str) -> DataFrame:
     """Rounds recorded, best round and final tree count of the validation history."""
     return round_selection(tuned_boosting(spark, folder), VALIDATION.patience)
@@ -54,6 +62,11 @@ def holdout_auc_report(spark: SparkSession, folder: str) -> DataFrame:
     return roc_auc(boosting_holdout_validation(spark, folder), LABEL, "score")
 
 
+def holdout_approval_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of unpaid loans if only the safest 10, 20, up to 100 percent of the holdout were approved."""
+    return approval_table(boosting_holdout_validation(spark, folder), LABEL, "score")
+
+
 def saved_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and save the boosted model, then score the unlabelled applications from its path alone."""
     out = job_folder(spark, "saved_model_scoring")

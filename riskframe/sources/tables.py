@@ -166,47 +166,78 @@ SCHEMAS: dict[str, list[tuple[str, str]]] = {
     "installments_payments": INSTALLMENTS_PAYMENTS_COLUMNS,
 }
 
-# Text that a delimited file uses for a missing value.
-MISSING_TOKENS = ["", "NA", "N/A", "NaN", "nan", "null", "NULL"]
+# Fields of a delimited file that stand for a missing value.
+MISSING_TOKENS = [
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+]
+
+
+def _quoted(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")
 
 
 def _typed_column(name: str, dtype: str) -> Column:
-    c = F.col(name).cast(dtype)
+    c = _quoted(name).cast(dtype)
     if dtype == "double":
         c = nan_to_null(c)
     return c.alias(name)
 
 
-def apply_schema(df: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
-    """Select the declared columns by name, cast them, and turn NaN into NULL."""
-    return df.select(*[_typed_column(name, dtype) for name, dtype in columns])
+def apply_schema(df: DataFrame, columns: list[tuple[str, str]], undeclared: bool = False) -> DataFrame:
+    """Select the declared columns by name, cast them, and turn NaN into NULL; `undeclared` appends all others."""
+    declared = {name for name, _ in columns}
+    others = [(f.name, f.dataType.simpleString()) for f in df.schema if f.name not in declared] if undeclared else []
+    return df.select(*[_typed_column(name, dtype) for name, dtype in [*columns, *others]])
 
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, undeclared: bool = False) -> DataFrame:
     """Read one lending table from `folder/<name>.parquet` with its declared schema."""
-    return apply_schema(spark.read.parquet(table_path(folder, name)), SCHEMAS[name])
+    return apply_schema(spark.read.parquet(table_path(folder, name)), SCHEMAS[name], undeclared)
+
+
+def _number(text: Column) -> Column:
+    """A DOUBLE, or NULL if the text is no decimal number; a type letter as in `1.5f` is not part of one."""
+    return F.when(~text.rlike("[0-9.][dDfF]\\s*$"), text.try_cast("double"))
+
+
+def _whole_number(text: Column) -> Column:
+    """A BIGINT, also where it is written with decimals (`100001.0`); NULL for anything else."""
+    exact = text.try_cast("decimal(38,10)")
+    return F.when(exact == F.floor(exact), exact.try_cast("bigint"))
+
+
+def _parsed(name: str, dtype: str) -> Column:
+    """A text field as its declared type; text that is no such value stops the read."""
+    text = _quoted(name)
+    if dtype == "string":
+        return text.alias(name)
+    value = _number(text) if dtype == "double" else _whole_number(text).try_cast(dtype)
+    message = F.concat(F.lit(f"column {name} holds a value that is no {dtype}: "), text)
+    return F.when(text.isNotNull() & value.isNull(), F.raise_error(message).cast(dtype)).otherwise(value).alias(name)
 
 
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a headed CSV export of a lending table.
+    """Read headed CSV exports of a lending table, one file or a folder of them.
 
-    Columns bind by header name, not position.  Every field is read as text,
-    the missing-value tokens become NULL, and the declared types are applied
-    to the declared columns the file has, in declared order.
+    Columns bind by header name, not position.  A field that is exactly a missing-value
+    token is NULL, quoted or not; other text stays as it is, line breaks included (so a file
+    is read by one task: export large tables as many files).  The declared columns that the file
+    has come first, in declared order.  All others follow as DOUBLE if every value
+    is a number, else as text.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    cleaned = raw.select(
-        *[
-            F.when(F.col(f"`{c}`").isin(MISSING_TOKENS), F.lit(None)).otherwise(F.col(f"`{c}`")).alias(c)
-            for c in raw.columns
-        ]
-    )
-    present = set(raw.columns)
-    return apply_schema(cleaned, [(c, t) for c, t in SCHEMAS[name] if c in present])
+    raw = spark.read.csv(path, header=True, inferSchema=False, multiLine=True, escape='"', mode="FAILFAST")
+    cleaned = raw.select(*[F.when(~_quoted(c).isin(MISSING_TOKENS), _quoted(c)).alias(c) for c in raw.columns])
+    declared = [(c, t) for c, t in SCHEMAS[name] if c in raw.columns]
+    others = [c for c in raw.columns if c not in dict(declared)]
+    if others:
+        numeric = cleaned.agg(*[F.bool_and(_number(_quoted(c)).isNotNull() | _quoted(c).isNull()).alias(c) for c in others]).first()
+        declared += [(c, "string" if is_number is False else "double") for c, is_number in zip(others, numeric)]
+    return cleaned.select(*[_parsed(c, t) for c, t in declared])
 
 
 def application_scan(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from riskframe.plans import jobs, profile_reports
 from riskframe.plans.features import LendingTables
 from tests.conftest import data_folder
 
-QUICK = BoostingSettings(max_rounds=80, patience=10, folds=3, first_fit_rounds=40, block=20)
+QUICK = BoostingSettings(max_rounds=80, patience=10, folds=3, first_fit_rounds=40)
 
 
 @pytest.fixture(scope="module")

@@ -7,7 +7,19 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from riskframe.operators.boosting import _staged_margins, final_tree_count, importance_table, stop_point
+from riskframe.operators.boosting import (
+    BoostingSettings,
+    binned_auc,
+    classifier,
+    final_tree_count,
+    grid_frame,
+    importance_table,
+    probability_of_default,
+    staged_counts,
+    stop_point,
+    tune_grid,
+)
+from riskframe.operators.metrics import roc_auc
 from riskframe.operators.sampling import stratified_folds, stratified_holdout
 from riskframe.operators.submission import TemplateError, attach_scores, check_template
 
@@ -64,16 +76,24 @@ def test_importances_rank_by_value_then_name_descending(spark):
     assert sum(r["importance"] for r in ranked) == pytest.approx(100.0)
 
 
-def test_staged_margins_end_at_the_model_margin(spark):
-    rows = [(float(i % 7), float((i * 3) % 11), 1.0 if (i % 7) > 3 else 0.0) for i in range(200)]
+def test_binned_auc_of_every_round_is_close_to_the_exact_one(spark):
+    rows = [(float(i % 97), float((i * 31) % 89), 1.0 if (i % 97) + (i * 7) % 61 > 90 else 0.0) for i in range(3000)]
     df = spark.createDataFrame(rows, "a double, b double, label double")
     matrix = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(df)
-    model = GBTClassifier(maxIter=6, maxDepth=2, seed=1).fit(matrix)
-    base = matrix.withColumn("_base", F.lit(0.0))
-    first = _staged_margins(base, model, 0, 4).withColumn("_base", F.col("_margins")[3])
-    staged = _staged_margins(first.drop("_margins"), model, 4, 6)
-    from pyspark.ml.functions import vector_to_array
-
-    out = model.transform(staged).select(F.col("_margins")[1].alias("m"), vector_to_array("rawPrediction")[1].alias("raw"))
-    for r in out.collect():
-        assert r["m"] == pytest.approx(r["raw"], abs=1e-9)
+    settings = BoostingSettings()
+    model = classifier(settings, 6).fit(matrix)
+    found = dict(binned_auc(staged_counts(matrix, model, 2), ["round"]).collect())
+    assert sorted(found) == [3, 4, 5, 6]
+    for rounds in (4, 6):  # a shorter fit with the same seed has the same first trees
+        scored = probability_of_default(classifier(settings, rounds).fit(matrix).transform(matrix))
+        assert found[rounds] == pytest.approx(roc_auc(scored, "label", "score").first()["auc"], abs=0.001)
+
+
+def test_grid_refits_the_best_pair(spark):
+    rows = [(float(i % 7), float((i * 3) % 11), 1.0 if (i % 7 > 3) != (i * 3 % 11 > 5) else 0.0, i // 7 % 2) for i in range(400)]
+    df = spark.createDataFrame(rows, "a double, b double, label double, fold int")
+    matrix = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(df)
+    grid = tune_grid(matrix, BoostingSettings(max_rounds=4, patience=2, folds=2), [2, 1], [0.1])
+    assert grid.chosen == (2, 0.1) and set(grid.histories) == {(1, 0.1), (2, 0.1)}  # one split alone cannot tell the labels apart
+    assert {r["depth"] for r in grid_frame(spark, grid).where("chosen").collect()} == {2}
+    assert grid.tuned.model.trees[0].depth == 2

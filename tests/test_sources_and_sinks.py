@@ -6,6 +6,7 @@ import math
 import os
 import tempfile
 
+import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
@@ -42,6 +43,25 @@ def test_csv_scan_binds_by_header_and_maps_missing_tokens(spark):
     assert [tuple(r) for r in rows] == [(1, 7, "Active", 10.5), (1, 8, "XNA", None), (None, 9, None, None)]
 
 
+def test_csv_scan_keeps_undeclared_columns_and_odd_text(spark):
+    path = os.path.join(_scratch(), "bureau.csv")
+    # Rows made up for the test.
+    with open(path, "w") as f:
+        f.write('SK_ID_CURR,EXTRA,CREDIT_TYPE,EXTRA_TEXT\n100001.0,1.5,"#N/A"," NA "\n100002,<NA>,"a ""b"", c\\d","x\ny"\n')
+    df = read_csv_table(spark, path, "bureau")
+    assert df.dtypes == [("SK_ID_CURR", "bigint"), ("CREDIT_TYPE", "string"), ("EXTRA", "double"), ("EXTRA_TEXT", "string")]
+    assert [tuple(r) for r in df.orderBy("SK_ID_CURR").collect()] == [(100001, None, 1.5, " NA "), (100002, 'a "b", c\\d', None, "x\ny")]
+
+
+@pytest.mark.parametrize("field", ["12x", "1.5", "1e400"])
+def test_csv_scan_stops_on_a_malformed_number(spark, field):
+    path = os.path.join(_scratch(), "bureau.csv")
+    with open(path, "w") as f:  # deliberately corrupted for the test
+        f.write(f"SK_ID_CURR\n{field}\n")
+    with pytest.raises(Exception, match="holds a value that is no bigint"):
+        read_csv_table(spark, path, "bureau").collect()
+
+
 def test_submission_round_trip(spark):
     path = os.path.join(_scratch(), "submission")
     filled = spark.createDataFrame([(1, 0.25), (2, 1e-12)], "SK_ID_CURR long, TARGET double")
