@@ -5,6 +5,8 @@ in it (pseudo-likelihood).  It predicts one of `SYMBOLS` symbols: the most frequ
 words have their own, the others share one with all words of the same ending.  Word counts over the whole
 corpus give the probability of a word within its symbol.  The sum of the
 logarithms over a text is its score; its mean per word compares texts of different length.
+
+The counts of frequent words travel with the model; those of all others stay in a table that is joined.
 """
 
 from __future__ import annotations
@@ -24,15 +26,17 @@ OWN, ENDINGS = 63, 64
 SYMBOLS = OWN + ENDINGS
 BORDER = SYMBOLS  # the symbol beyond either end of a text
 SIDES = (-3, -2, -1, 1, 2, 3)
+SPACE = r"[\x09-\x0D\x1C-\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]+"  # where str.split() splits
 
 
 @dataclass
 class MaskedModel:
-    """Words with their own symbol or count, rare words by ending, and the network's weights."""
+    """Frequent words with symbol and logarithm of their share in it, that of a word seen once, the network's weights, and the counts of all other words."""
 
     known: dict[str, tuple[int, float]]
-    rare: np.ndarray
+    once: np.ndarray
     params: dict[str, np.ndarray]
+    others: DataFrame
 
 
 def _ending(word: str) -> int:
@@ -41,16 +45,20 @@ def _ending(word: str) -> int:
 
 def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """`word`, `n` over all whole texts; words are lower-cased and split at white space."""
-    word = F.explode(F.split(F.lower(text), r"[\x09-\x0D ]+"))
+    word = F.explode(F.split(F.lower(text), SPACE))
     return docs.select(word.alias("word")).where("word <> ''").groupBy("word").agg(F.count("*").alias("n"))
 
 
-def _rows_of(model: MaskedModel):
-    """Symbol of each word and the logarithm of its share in the symbol."""
+def _rows_of(known: dict[str, tuple[int, float]], once: np.ndarray):
+    """Symbol of each word, the logarithm of its share in the symbol, and whether that share is yet to be multiplied by the word's count."""
     def rows(words):
-        out = np.empty((len(words), 2), np.float32)
+        out = np.zeros((len(words), 3), np.float32)
         for i, word in enumerate(words):
-            out[i] = model.known.get(word) or (s := _ending(word), model.rare[s])
+            if found := known.get(word):
+                out[i, :2] = found
+            else:
+                s = _ending(word)
+                out[i] = s, once[s], 1
         return out
 
     return rows
@@ -66,17 +74,22 @@ def _around(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.stack([padded[at + s] for s in SIDES])
 
 
+def _hidden(params: dict, around: np.ndarray) -> np.ndarray:
+    hidden = params["side 0"].take(around[0], axis=0)
+    hidden += params["bias"]
+    for k in range(1, len(SIDES)):
+        hidden += params[f"side {k}"].take(around[k], axis=0)
+    return np.tanh(hidden, out=hidden)
+
+
 def _log_probability(params: dict, around: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     """Of each symbol, given those on both sides."""
-    out = np.empty(len(symbols), np.float32)
-    for i in range(0, len(symbols), 8192):
-        part = around[:, i : i + 8192]
-        hidden = params["bias"] + params["side 0"][part[0]]
-        for k in range(1, len(SIDES)):
-            hidden += params[f"side {k}"][part[k]]
-        scores = np.tanh(hidden) @ params["out"] + params["prior"]
-        own = scores[np.arange(len(scores)), symbols[i : i + 8192]]
-        out[i : i + 8192] = own - np.log(np.exp(scores).sum(1))
+    out, ones = np.empty(len(symbols), np.float32), np.ones(SYMBOLS, np.float32)
+    for i in range(0, len(symbols), 512):
+        scores = _hidden(params, around[:, i : i + 512]) @ params["out"]
+        scores += params["prior"]
+        own = scores[np.arange(len(scores)), symbols[i : i + 512]]
+        out[i : i + 512] = own - np.log(np.exp(scores, out=scores) @ ones)
     return out
 
 
@@ -106,55 +119,62 @@ def train_network(symbols: np.ndarray, bounds: np.ndarray, units: int = 24, step
     return params
 
 
-def fit_masked_model(docs: DataFrame, text: str = "text", by: str = "doc_id", vocabulary: int = 50_000, rows: int = 1000, most_characters: int = 20_000) -> MaskedModel:
+def fit_masked_model(docs: DataFrame, text: str = "text", by: str = "doc_id", frequent: int = 50_000, rows: int = 1000, most_characters: int = 20_000) -> MaskedModel:
     """Count the words of all documents, and train the network on about `rows` of them.
 
-    The `vocabulary` most frequent words keep counts of their own; the others are counted together by ending.
-    Training texts have up to `most_characters` characters.
+    The counts of the `frequent` most frequent words (at least those with a symbol of their own) are held in memory.
     """
     counts = stored(word_counts(docs, text), "word-counts")
-    top = counts.orderBy(F.desc("n"), "word").limit(vocabulary).collect()
-    cut = (top[-1]["n"], top[-1]["word"]) if len(top) == vocabulary else (0, "")
+    top = counts.orderBy(F.desc("n"), "word").limit(max(OWN, frequent)).collect()
+    last = top[-1] if top else {"n": 0, "word": ""}
     ending = F.pmod(F.crc32(F.encode(F.substring("word", -2, 2), "UTF-8")), F.lit(ENDINGS)) + OWN
-    beyond = counts.where((F.col("n") < cut[0]) | ((F.col("n") == cut[0]) & (F.col("word") > cut[1])))
-    rare = {r[0]: (r[1], r[2]) for r in beyond.groupBy(ending.alias("ending")).agg(F.sum("n"), F.count("*")).collect()}
+    others = counts.where((F.col("n") < last["n"]) | ((F.col("n") == last["n"]) & (F.col("word") > last["word"])))
     symbol = {r["word"]: i if i < OWN else _ending(r["word"]) for i, r in enumerate(top)}
-    # one more occurrence and word for those that were never seen
-    total = np.ones(SYMBOLS)
+    total = np.ones(SYMBOLS)  # one more occurrence for words that were never seen
     for r in top:
         total[symbol[r["word"]]] += r["n"]
-    for s, (n, _) in rare.items():
+    for s, n in others.groupBy(ending.alias("ending")).agg(F.sum("n")).collect():
         total[s] += n
     known = {r["word"]: (symbol[r["word"]], float(np.log(r["n"] / total[symbol[r["word"]]]))) for r in top}
-    model = MaskedModel(known, np.log([(rare.get(s, (0, 0))[0] + 1) / (rare.get(s, (0, 0))[1] + 1) / total[s] for s in range(SYMBOLS)]), {})
-
+    once = -np.log(total)
     texts = docs.where(F.length(text).between(1, most_characters))
     share = min(1.0, rows / max(1, texts.count()))
     sample = texts.where(F.pmod(F.xxhash64(by, text), F.lit(1 << 24)) < int(share * (1 << 24))).select(by, text)
     words = [r[1].lower().split() for r in sorted(sample.toLocalIterator(), key=lambda r: (str(r[0]), r[1]))]
-    table = _rows_of(model)([w for text in words for w in text])
-    model.params = train_network(table[:, 0].astype(np.int64), offsets(map(len, words)))
-    return model
+    table = _rows_of(known, once)([w for text in words for w in text])
+    return MaskedModel(known, once, train_network(table[:, 0].astype(np.int64), offsets(map(len, words))), others)
 
 
 def score_likelihood(docs: DataFrame, model: MaskedModel, text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Add `scored_words`, `log_likelihood` (the sum over the whole text) and `mean_log_likelihood`.
 
     Null and empty texts have no words, a sum of 0 and a null mean.  Columns of these names are replaced.
+    A word that the model has never seen counts as seen once.
     """
+    known, once, params = model.known, model.once, model.params
 
     def make():
-        table = WordTable(_rows_of(model))
+        table = WordTable(_rows_of(known, once))
 
         def score(texts):
-            words = [(t or "").lower().split() for t in texts]
-            bounds = offsets(map(len, words))
-            rows = table.rows[numbers] if len(numbers := table.numbers([w for text in words for w in text])) else np.zeros((0, 2), np.float32)
+            split = [(t or "").lower().split() for t in texts]
+            bounds, words = offsets(map(len, split)), [w for words in split for w in words]
+            rows = table.rows[numbers] if len(numbers := table.numbers(words)) else np.zeros((0, 3), np.float32)
             symbols = rows[:, 0].astype(np.int64)
-            each = _log_probability(model.params, _around(symbols, bounds), symbols) + rows[:, 1]
-            total, counts = sums(each, bounds), np.diff(bounds)
-            return [counts, total, [t / n if n else None for t, n in zip(total.tolist(), counts.tolist())]]
+            each = _log_probability(params, _around(symbols, bounds), symbols) + rows[:, 1]
+            other = np.flatnonzero(rows[:, 2])
+            ends, other = np.searchsorted(other, bounds), [words[i] for i in other.tolist()]
+            return [np.diff(bounds), sums(each, bounds), [other[a:b] for a, b in zip(ends[:-1], ends[1:])]]
 
         return score
 
-    return with_text_columns(docs, text, "scored_words bigint, log_likelihood double, mean_log_likelihood double", make, keep)
+    names = ("scored_words", "log_likelihood", "mean_log_likelihood")
+    kept = [c for c in (docs.columns if keep is None else keep) if c not in names]
+    row, rest = "row number", "other words"
+    scored = with_text_columns(docs, text, f"scored_words bigint, log_likelihood double, `{rest}` array<string>", make, kept)
+    scored = stored(scored.withColumn(row, F.monotonically_increasing_id()), "scored-texts")
+    # a count of one adds nothing
+    found = scored.select(row, F.explode(rest).alias("word")).join(model.others.where("n > 1"), "word").groupBy(row).agg(F.sum(F.log("n")).alias("counted"))
+    total = F.col("log_likelihood") + F.coalesce("counted", F.lit(0.0))
+    mean = F.when(F.col("scored_words") > 0, total / F.col("scored_words"))
+    return scored.join(found, row, "left").select(*(F.col(f"`{c}`") for c in kept), "scored_words", total.alias("log_likelihood"), mean.alias("mean_log_likelihood"))

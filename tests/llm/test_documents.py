@@ -107,6 +107,18 @@ def test_likelihood_prefers_the_order_of_the_corpus(spark, odd_docs, no_docs):
     assert score_likelihood(no_docs, fit_masked_model(no_docs)).count() == 0
 
 
+def test_likelihood_counts_every_word_on_its_own(spark):
+    # made-up words of one ending: `often-ab` occurs 40 times, the others once
+    common = " ".join(f"common{i} " * 50 for i in range(63))
+    docs = spark.createDataFrame([(0, common), (1, "often-ab\u00a0" * 40 + " ".join(f"w{i}-ab" for i in range(200)))], "doc_id bigint, text string")
+    tests = spark.createDataFrame([(0, "often-ab"), (1, "w7-ab"), (2, "new-ab"), (3, "w7-ab often-ab w8-ab")], "doc_id bigint, text string")
+    few, all_ = fit_masked_model(docs, frequent=63), fit_masked_model(docs)
+    all_.params = few.params
+    by_join, by_memory = ({r["doc_id"]: r["log_likelihood"] for r in score_likelihood(tests, m).collect()} for m in (few, all_))
+    assert np.isclose(by_join[0] - by_join[1], np.log(40), atol=1e-4) and by_join[1] == by_join[2]
+    assert all(np.isclose(by_join[i], by_memory[i], atol=1e-4) for i in range(4))
+
+
 def test_word_ids_equal_the_tokenizers_own(odd_docs):
     tokenizer = Tokenizer.from_file(TOKENIZER)
     texts = [r["text"] for r in odd_docs.collect()] + ["Don't STOP, it's 1st²!", "a\xa0b\x1cc ª µ", "x́ é é", "<|startoftext|>hi", "ΑΣ ΣΑΣ", "👍🏽 ok​ay"]
