@@ -68,12 +68,19 @@ def _leaf_pairs(low_a, high_a, low_b, high_b):
     return low_a[row] + at // width[row], low_b[row] + at % width[row]
 
 
-def trie_links(values: np.ndarray, distance: int):
+def block_starts(distance: int) -> list[int]:
+    """The first bit of each of `distance + 1` blocks, and the end of the last."""
+    return [math.ceil(BITS * i / (distance + 1)) for i in range(distance + 2)]
+
+
+def trie_links(values: np.ndarray, distance: int, start: int = 0):
     """Yield arrays (i, j) of positions in sorted distinct `values` that differ in at most `distance` bits.
 
-    Only pairs within the growing budget of one starting point are sure to be found.
+    `values` are turned so that they begin with block `start`.  Only pairs within the growing budget
+    of that start are sure to be found.  Blocks differ in length, so each start has its own edges.
     """
-    edges = [math.ceil(BITS * (i + 1) / (distance + 1)) for i in range(distance + 1)]
+    lengths = np.roll(np.diff(block_starts(distance)), -start)
+    edges = np.cumsum(lengths).tolist()
     n = np.int64(len(values))
     stack = [(0, *(np.array([x]) for x in (0, n, 0, n, 0)))]
     while stack:
@@ -127,7 +134,7 @@ def similar_fingerprints(fingerprints: DataFrame, distance: int = 4, task_rows:
     group it finds, not all pairs.  A prefix with more than `task_rows`
     fingerprints is dealt to several tasks, one for each pair of its parts.
     """
-    starts = [math.ceil(BITS * i / (distance + 1)) for i in range(distance + 1)]
+    starts = block_starts(distance)[:-1]
     total = fingerprints.count()
     lead = min(min(np.diff([*starts, BITS])), max(0, math.ceil(math.log2(max(1, total) / task_rows * 4))))
     value = F.col("fingerprint")
@@ -145,10 +152,11 @@ def similar_fingerprints(fingerprints: DataFrame, distance: int = 4, task_rows:
     def join(table: pa.Table) -> pa.Table:
         values = np.unique(table.column("value").to_numpy().view(np.uint64))
         parent = np.arange(len(values))
-        for i, j in trie_links(values, distance):
+        start = table.column("start")[0].as_py()
+        for i, j in trie_links(values, distance, start):
             _union(parent, i, j)
         linked = np.flatnonzero(parent != np.arange(len(values)))
-        s = np.uint64(starts[table.column("start")[0].as_py()])
+        s = np.uint64(starts[start])
         back = (values >> s) | (values << (np.uint64(BITS) - s)) if s else values
         return pa.table({"src": back[linked].view(np.int64), "dst": back[parent[linked]].view(np.int64)})
 

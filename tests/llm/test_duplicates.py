@@ -57,6 +57,18 @@ def test_trie_join_finds_every_group_also_in_split_prefixes(spark):
         assert groups_of([tuple(r) for r in joined.collect()], values) == expected
 
 
+def test_trie_join_finds_every_pair_among_many_fingerprints(spark):
+    rng = np.random.default_rng(2)
+    first = np.unique(rng.integers(0, 2**64, 30_000, dtype=np.uint64))
+    bits = np.argsort(rng.random((len(first), 64)), axis=1)[:, :4]
+    bits[:64] = (np.array([0, 1, 2, 13]) + np.arange(64)[:, None]) % 64
+    second = first ^ (np.uint64(1) << bits.astype(np.uint64)).sum(1, dtype=np.uint64)
+    values = np.concatenate([first, second]).view(np.int64).tolist()
+    joined = similar_fingerprints(spark.createDataFrame([(v,) for v in values], "fingerprint bigint"), 4)
+    found = {frozenset(r) for r in joined.collect()}
+    assert found == {frozenset(p) for p in zip(first.view(np.int64).tolist(), second.view(np.int64).tolist())}
+
+
 def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     rows = near_duplicate_groups(odd_docs).collect()
     assert len(rows) == odd_docs.count()
