@@ -22,6 +22,8 @@ from riskframe.llm.substrings import remove_repeated_passages
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without any text in a language: null, empty, or no letter at all."""
     model = fit_languages(docs.where(fold(5) != 0))
+    if not model.languages:  # no labels to learn from
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return identify_languages(docs, model).where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
 
 

@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import keep_known_languages
 from riskframe.llm.decontamination import benchmark_overlaps, without_benchmark
 from riskframe.llm.language import codewords, fit_languages, identify_languages
 from riskframe.llm.packing import TextEncoder, pack, pack_documents
@@ -33,6 +34,13 @@ def test_languages_of_held_out_documents(spark):
     assert found.join(truth, "doc_id").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
 
 
+def test_pipeline_keeps_texts_when_no_language_is_labelled(spark, odd_docs):
+    unlabelled = odd_docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = keep_known_languages(spark, unlabelled, "")
+    assert kept.columns == odd_docs.columns
+    assert sorted(str(r["doc_id"]) for r in kept.collect()) == ["1", "2", "2", "7", "8", "9", "None"]
+
+
 def test_languages_of_odd_rows(odd_docs, no_docs):
     docs = odd_docs.withColumn("lang_pred", F.lit(1))
     rows = identify_languages(docs, fit_languages(odd_docs)).collect()
