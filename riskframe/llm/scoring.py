@@ -6,6 +6,8 @@ words have their own, the others share one with all words of the same ending.  W
 corpus give the probability of a word within its symbol.  The sum of the
 logarithms over a text is its score; its mean per word compares texts of different length.
 
+The network learns from every position of every text.  Tasks train copies of it on their own
+texts, and the driver averages the weights of the copies after each of a few rounds.
 The counts of frequent words travel with the model; those of all others stay in a table that is joined.
 """
 
@@ -15,17 +17,22 @@ import zlib
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.recurrent import Adam
 from riskframe.llm.storage import stored
-from riskframe.llm.words import WordTable, offsets, sums, with_text_columns
+from riskframe.llm.words import WordTable, offsets, slices, sums, with_text_columns
 
 OWN, ENDINGS = 63, 64
 SYMBOLS = OWN + ENDINGS
 BORDER = SYMBOLS  # the symbol beyond either end of a text
 SIDES = (-3, -2, -1, 1, 2, 3)
+ROUNDS = 4
+STEP_WORDS = 1024
+LEAST_WORDS = 2_000_000  # a smaller corpus is read several times
+TASK_WORDS = 200_000  # fewer words are no work for a task of their own
 SPACE = r"[\x09-\x0D\x1C-\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]+"  # where str.split() splits
 
 
@@ -93,34 +100,74 @@ def _log_probability(params: dict, around: np.ndarray, symbols: np.ndarray) -> n
     return out
 
 
-def train_network(symbols: np.ndarray, bounds: np.ndarray, units: int = 24, steps: int = 1500, seed: int = 9) -> dict[str, np.ndarray]:
-    """Fit the network to predict every symbol from those around it."""
+def _gradients(params: dict, around: np.ndarray, symbols: np.ndarray) -> dict[str, np.ndarray]:
+    """Of the mean cross-entropy of `symbols`, given those on both sides."""
+    hidden = _hidden(params, around)
+    error = hidden @ params["out"]
+    error += params["prior"]
+    np.exp(error, out=error)
+    error *= (1 / (error @ np.ones(SYMBOLS, np.float32)))[:, None]
+    error[np.arange(len(symbols)), symbols] -= 1
+    back = (error @ params["out"].T) * (1 - hidden * hidden)
+    found = {"out": (error.T @ hidden).T, "prior": error.sum(0), "bias": back.sum(0)}
+    units = back.shape[1]
+    cells, weights = np.arange((SYMBOLS + 1) * units).reshape(-1, units), back.astype(np.float64).ravel()
+    for k, side in enumerate(around):
+        found[f"side {k}"] = np.bincount(cells.take(side, axis=0).ravel(), weights, cells.size).reshape(cells.shape)
+    return {k: (g / len(symbols)).astype(np.float32) for k, g in found.items()}
+
+
+def train_network(docs: DataFrame, text: str, known: dict, once: np.ndarray, total: np.ndarray, units: int = 24, seed: int = 9) -> dict[str, np.ndarray]:
+    """Fit the network to predict every symbol of every text from those around it; `total` counts the symbols.
+
+    A large corpus is dealt to the rounds, so that each text is read once; a small one is read whole in each.
+    """
     rng = np.random.default_rng(seed)
-    share = np.log((np.bincount(symbols, minlength=SYMBOLS) + 0.5) / (len(symbols) + 0.5 * SYMBOLS))
     params = {f"side {k}": rng.normal(0, 0.3, (SYMBOLS + 1, units)).astype(np.float32) for k in range(len(SIDES))}
-    params |= {"bias": np.zeros(units, np.float32), "out": np.zeros((units, SYMBOLS), np.float32), "prior": share.astype(np.float32)}
-    around, adam = _around(symbols, bounds), Adam(params, 0.01)
-    for step in range(steps if len(symbols) else 0):
-        at = rng.integers(0, len(symbols), 512)
-        part, own = around[:, at], symbols[at]
-        hidden = np.tanh(params["bias"] + sum(params[f"side {k}"][part[k]] for k in range(len(SIDES))))
-        scores = hidden @ params["out"] + params["prior"]
-        error = np.exp(scores - scores.max(1, keepdims=True))
-        error /= error.sum(1, keepdims=True)
-        error[np.arange(len(at)), own] -= 1
-        error /= len(at)
-        back = (error @ params["out"].T) * (1 - hidden * hidden)
-        found = {"out": hidden.T @ error, "prior": error.sum(0), "bias": back.sum(0)}
-        for k in range(len(SIDES)):
-            found[f"side {k}"] = gradient = np.zeros_like(params[f"side {k}"])
-            np.add.at(gradient, part[k], back)
-        adam.rate = 0.01 * (1 - step / steps) + 0.0005
-        adam.step(found)
+    params |= {"bias": np.zeros(units, np.float32), "out": np.zeros((units, SYMBOLS), np.float32), "prior": np.log(total / total.sum()).astype(np.float32)}
+    words = int(total.sum()) - SYMBOLS
+    if not words:
+        return params
+    small = words < LEAST_WORDS
+    passes = -(-LEAST_WORDS // (words * ROUNDS)) if small else 1
+    texts = docs.select(F.col(text).alias("text")).where(F.length("text") > 0)
+
+    def train(start: dict, rate: float):
+        def run(batches):
+            table, own, seen, rng = WordTable(_rows_of(known, once)), {k: v.copy() for k, v in start.items()}, 0, np.random.default_rng(seed)
+            adam = Adam(own, rate)
+            for part in slices(batches, "text"):
+                split = [t.lower().split() for t in part.column("text").to_pylist()]
+                numbers = table.numbers([w for words in split for w in words])
+                if not len(numbers):
+                    continue
+                symbols = table.rows[numbers, 0].astype(np.int64)
+                around = _around(symbols, offsets(map(len, split)))
+                for _ in range(passes):
+                    for at in np.array_split(rng.permutation(len(symbols)), -(-len(symbols) // STEP_WORDS)):
+                        adam.step(_gradients(own, around[:, at], symbols[at]))
+                seen += len(symbols)
+            if seen:
+                yield pa.RecordBatch.from_pydict({"words": [seen], "weights": [np.concatenate([own[k].ravel() for k in start]).tobytes()]})
+
+        return run
+
+    for i in range(ROUNDS):
+        dealt = texts if small else texts.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == i)
+        copies = dealt.coalesce(max(1, words // TASK_WORDS)).mapInArrow(train(params, 0.01 * (1 - i / ROUNDS)), "words bigint, weights binary")
+        seen, mean = 0, 0.0
+        # written first, as the iterator alone would run one task after another
+        for n, weights in stored(copies, "trained-networks").toLocalIterator():
+            seen += n
+            mean += (np.frombuffer(weights, np.float32) - mean) * (n / seen)
+        if seen:
+            ends = np.cumsum([v.size for v in params.values()])[:-1]
+            params = {k: w.reshape(v.shape).astype(np.float32) for (k, v), w in zip(params.items(), np.split(mean, ends))}
     return params
 
 
-def fit_masked_model(docs: DataFrame, text: str = "text", by: str = "doc_id", frequent: int = 50_000, rows: int = 1000, most_characters: int = 20_000) -> MaskedModel:
-    """Count the words of all documents, and train the network on about `rows` of them.
+def fit_masked_model(docs: DataFrame, text: str = "text", frequent: int = 50_000) -> MaskedModel:
+    """Count the words of all documents, and train the network on all of them.
 
     The counts of the `frequent` most frequent words (at least those with a symbol of their own) are held in memory.
     """
@@ -137,12 +184,7 @@ def fit_masked_model(docs: DataFrame, text: str = "text", by: str = "doc_id", fr
         total[s] += n
     known = {r["word"]: (symbol[r["word"]], float(np.log(r["n"] / total[symbol[r["word"]]]))) for r in top}
     once = -np.log(total)
-    texts = docs.where(F.length(text).between(1, most_characters))
-    share = min(1.0, rows / max(1, texts.count()))
-    sample = texts.where(F.pmod(F.xxhash64(by, text), F.lit(1 << 24)) < int(share * (1 << 24))).select(by, text)
-    words = [r[1].lower().split() for r in sorted(sample.toLocalIterator(), key=lambda r: (str(r[0]), r[1]))]
-    table = _rows_of(known, once)([w for text in words for w in text])
-    return MaskedModel(known, once, train_network(table[:, 0].astype(np.int64), offsets(map(len, words))), others)
+    return MaskedModel(known, once, train_network(docs, text, known, once, total), others)
 
 
 def score_likelihood(docs: DataFrame, model: MaskedModel, text: str = "text", keep: list[str] | None = None) -> DataFrame:

@@ -105,7 +105,7 @@ def test_likelihood_prefers_the_order_of_the_corpus(spark, odd_docs, no_docs):
     rng = random.Random(5)
     line = "the cat sat on the mat and saw a dog run over the hill".split()
     docs = spark.createDataFrame([(i, " ".join(line * rng.randrange(2, 6))) for i in range(200)], "doc_id bigint, text string")
-    model = fit_masked_model(docs, rows=200)
+    model = fit_masked_model(docs)
     mixed = line * 4
     rng.shuffle(mixed)
     tests = spark.createDataFrame([(0, " ".join(line * 4)), (1, " ".join(mixed)), (2, "zz yy xx"), (3, None)], "doc_id bigint, text string")
@@ -115,6 +115,17 @@ def test_likelihood_prefers_the_order_of_the_corpus(spark, odd_docs, no_docs):
     assert score_likelihood(no_docs, fit_masked_model(no_docs)).count() == 0
 
 
+def test_likelihood_learns_from_long_texts(spark):
+    rng = random.Random(8)
+    line = "the cat sat on the mat and saw a dog run over the hill".split()
+    docs = spark.createDataFrame([(i, " ".join(line * 500)) for i in range(20)], "doc_id bigint, text string")
+    mixed = line * 4
+    rng.shuffle(mixed)
+    tests = spark.createDataFrame([(0, " ".join(line * 4)), (1, " ".join(mixed))], "doc_id bigint, text string")
+    mean = {r["doc_id"]: r["mean_log_likelihood"] for r in score_likelihood(tests, fit_masked_model(docs)).collect()}
+    assert mean[0] > mean[1] + 0.5
+
+
 def test_likelihood_counts_every_word_on_its_own(spark):
     # made-up words of one ending: `often-ab` occurs 40 times, the others once
     common = " ".join(f"common{i} " * 50 for i in range(63))
