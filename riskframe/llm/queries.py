@@ -12,6 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.llm.chat import fold_events, format_turns, read_turns, training_text, turn_events, unescape
 from riskframe.llm.decontamination import benchmark_overlaps
 from riskframe.llm.extraction import extract_main_text
 from riskframe.llm.language import fit_languages, identify_languages
@@ -115,3 +116,19 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     kept = remove_repeated_passages(read(spark, folder, "documents"), window=35, keep=["doc_id"], tidy=True)
     cut = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, span: total + span["stop"] - span["start"])
     return kept.select("doc_id", "n_words", cut.alias("n_removed"), F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Render each conversation for training, read it back and describe what was read: its turns, and the text that is learned."""
+    formatted = format_turns(fold_events(turn_events(turns))).withColumn("formatted", training_text())
+    said = F.array_join(F.transform(read_turns(F.col("formatted")), lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    learned = F.array_join(F.transform(F.filter("segments", lambda s: s["learn"]), lambda s: unescape(s["text"])), "")
+    read_back = formatted.select("conversation", "formatted", F.size(read_turns(F.col("formatted"))).alias("turns"), said.alias("said"), learned.alias("learned"))
+    return read_back.select(
+        F.col("conversation").alias("conv_id"),
+        F.col("turns").cast("bigint").alias("n_turns"),
+        F.sha2(F.col("said").cast("binary"), 256).alias("turns_sha256"),
+        F.length("learned").cast("bigint").alias("loss_chars"),
+        F.sha2(F.col("learned").cast("binary"), 256).alias("loss_sha256"),
+        F.length("formatted").cast("bigint").alias("formatted_chars"),
+    )
