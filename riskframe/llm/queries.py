@@ -21,6 +21,7 @@ from riskframe.llm.packing import pack_documents
 from riskframe.llm.reputation import judge_urls
 from riskframe.llm.scoring import fit_masked_model, score_likelihood
 from riskframe.llm.simhash import hexadecimal, near_duplicate_groups
+from riskframe.llm.spelling import count_words, group_spellings
 from riskframe.llm.substrings import remove_repeated_passages
 from riskframe.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -132,3 +133,8 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
         F.sha2(F.col("learned").cast("binary"), 256).alias("loss_sha256"),
         F.length("formatted").cast("bigint").alias("formatted_chars"),
     )
+
+
+def spelling_groups(docs: DataFrame) -> DataFrame:
+    """The likely intended form of each word of seven or more letters that occurs at least twice."""
+    return group_spellings(count_words(docs))
