@@ -12,6 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.llm.alignment import align_documents, count_links
 from riskframe.llm.chat import fold_events, format_turns, read_turns, training_text, turn_events, unescape
 from riskframe.llm.decontamination import benchmark_overlaps
 from riskframe.llm.extraction import extract_main_text
@@ -138,3 +139,11 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
 def spelling_groups(docs: DataFrame) -> DataFrame:
     """The likely intended form of each word of seven or more letters that occurs at least twice."""
     return group_spellings(count_words(docs))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how common their links are in all of them."""
+    docs = read(spark, folder, "documents")
+    paths = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    found = align_documents(docs, count_links(docs, *paths), keep=["doc_id"])
+    return found.toDF("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
