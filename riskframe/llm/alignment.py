@@ -16,13 +16,14 @@ import hashlib
 import json
 import math
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import chain
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark import TaskContext
@@ -35,9 +36,11 @@ from riskframe.llm.words import WordTable, offsets, slices, sums, with_text_colu
 from riskframe.session import stored
 
 PART = re.compile(r" (?<=\S )(?=\S)")
+# A space at either end of a text or beside other white space, which does not separate parts.
+WIDE_SPACE = r"(?:^|[\t-\r\x1c- \x{85}\p{Z}]) | (?:[\t-\r\x1c- \x{85}\p{Z}]|$)"
 # How byte-level tokenizers split text before merging.
 BYTE_LEVEL_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KNOWN_PARTS = 400_000
+KNOWN_PARTS = 700_000
 BRANCH = 16
 
 
@@ -74,17 +77,20 @@ class Aligner:
         self.second_bytes = {i: byte(i) if self.second.is_byte(i) else self.second.id_to_piece(i).replace("▁", " ").encode() for i in range(self.second_ids)}
         self.first_sizes, self.second_sizes = _sizes(self.first_bytes), _sizes(self.second_bytes)
 
-    def parts(self, text: str | None) -> list[str]:
-        return PART.split(text) if text else []
-
     def __call__(self, parts: list[str]) -> Links:
         """Align each part with a space before it.  A part has no tokens if either tokenizer changes its bytes."""
-        first, second = [self.encode_first(" " + p) for p in parts], self.second.encode(parts, num_threads=1)
-        changed = [self._changed(*x) for x in zip(parts, first, second)]
-        first, second = ([[] if bad else ids for bad, ids in zip(changed, side)] for side in (first, second))
-        a, a_bounds = _flat(first)
-        b, b_bounds = _flat(second)
+        second = self.second.encode(parts, num_threads=1)
+        changed = np.zeros(len(parts), bool)
+        a = np.array(self._first_ids(parts), np.int64)
+        if self._changed(" ".join(parts), a.tolist(), chain.from_iterable(second)):
+            first = [self.encode_first(" " + p) for p in parts]
+            changed[:] = [self._changed(*x) for x in zip(parts, first, second)]
+            first, second = ([[] if bad else ids for bad, ids in zip(changed, side)] for side in (first, second))
+            a = np.fromiter(chain.from_iterable(first), np.int64)
+        b_bounds = offsets(map(len, second))
+        b = np.fromiter(chain.from_iterable(second), np.int64, int(b_bounds[-1]))
         a_ends, b_ends = np.cumsum(self.first_sizes[a]), np.cumsum(self.second_sizes[b])
+        a_bounds = np.searchsorted(a_ends, np.append(0, b_ends)[b_bounds], "right")
         ends_a, ends_b = (np.zeros(int(a_ends[-1]) + 1 if len(a) else 1, bool) for _ in range(2))
         ends_a[a_ends], ends_b[b_ends] = True, True
         a_cut, b_cut = ends_b[a_ends], ends_a[b_ends]
@@ -95,7 +101,15 @@ class Aligner:
         numbers = np.column_stack([np.diff(a_bounds), np.diff(b_bounds), np.diff(first_group), sums(times, bounds), changed]).astype(np.int64)
         return Links(numbers, pairs, times, bounds, (a, a_group, b, b_group, first_group))
 
-    def _changed(self, part: str, first: list[int], second: list[int]) -> bool:
+    def _first_ids(self, parts: list[str]) -> list[int]:
+        """The first tokenizer's ids of all parts; those without white space at either end are encoded together."""
+        ids = []
+        for edged, run in groupby(parts, lambda p: not p or p[0].isspace() or p[-1].isspace()):
+            for text in run if edged else [" ".join(run)]:
+                ids += self.encode_first(" " + text)
+        return ids
+
+    def _changed(self, part: str, first: Iterable[int], second: Iterable[int]) -> bool:
         data = (" " + part).encode()
         return b"".join(map(self.first_bytes.__getitem__, first)) != data or b"".join(map(self.second_bytes.__getitem__, second)) != data
 
@@ -119,20 +133,43 @@ def _sizes(tokens: dict[int, bytes]) -> np.ndarray:
     return sizes
 
 
-def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    bounds = offsets(map(len, lists))
-    return np.fromiter(chain.from_iterable(lists), np.int64, int(bounds[-1])), bounds
-
-
-def group_texts(links: Links) -> list[str]:
-    """The groups of each part as text: `a1,a2|b1;a3|b2`."""
-    a, a_group, b, b_group, first = links.tokens
-    groups = range(int(first[-1]) + 1)
-    a_at, b_at = np.searchsorted(a_group, groups).tolist(), np.searchsorted(b_group, groups).tolist()
-    a, b = list(map(str, a.tolist())), list(map(str, b.tolist()))
-    shown = [",".join(a[i:j]) + "|" + ",".join(b[k:m]) for i, j, k, m in zip(a_at, a_at[1:], b_at, b_at[1:])]
-    first = first.tolist()
-    return [";".join(shown[i:j]) for i, j in zip(first, first[1:])]
+class GroupWriter:
+    """Writes the groups of aligned parts as text: `a1,a2|b1;a3|b2;`."""
+
+    def __init__(self, align: Aligner):
+        ids = [str(i) for i in range(max(len(align.first_sizes), align.second_ids))]
+        self.ended = {sign: np.array([i + sign for i in ids], object) for sign in ",|;"}
+
+    def __call__(self, links: Links) -> list[str]:
+        a, a_group, b, b_group, first = links.tokens
+        groups = int(first[-1])
+        a_at, b_at = (offsets(np.bincount(g, minlength=groups)) for g in (a_group, b_group))
+        written = np.empty(len(a) + len(b), object)
+        for ids, last, place, end in ((a, a_at[1:] - 1, np.arange(len(a)) + b_at[a_group], "|"), (b, b_at[1:] - 1, np.arange(len(b)) + a_at[b_group + 1], ";")):
+            signs = self.ended[","][ids]
+            signs[last] = self.ended[end][ids[last]]
+            written[place] = signs
+        written, cuts = written.tolist(), (a_at + b_at)[first].tolist()
+        return ["".join(written[i:j]) for i, j in zip(cuts, cuts[1:])]
+
+
+def number_parts(table: WordTable, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of the parts of all texts in `table`, and where those of each text begin."""
+    plain = pc.and_(pc.invert(pc.match_substring_regex(texts, WIDE_SPACE)), pc.not_equal(texts, "")).fill_null(False)
+    rest = []
+    if not pc.all(plain).as_py():
+        each = list(zip(texts.to_pylist(), plain.to_pylist()))
+        rest = [PART.split(t) if t and not p else [] for t, p in each]
+        texts = pa.array([t if p else None for t, p in each], pa.string())
+    split = pc.split_pattern(texts, " ")
+    counts = pc.fill_null(pc.list_value_length(split), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    parts = pa.concat_arrays([split.flatten(), pa.array([p for text in rest for p in text], pa.string())]).dictionary_encode()
+    numbers = table.numbers(parts.dictionary.to_pylist())[parts.indices.to_numpy()]
+    if rest:
+        more = np.array([len(text) for text in rest], np.int64)
+        numbers = numbers[np.argsort(np.concatenate([np.repeat(np.arange(len(texts)), counts), np.repeat(np.arange(len(texts)), more)]), kind="stable")]
+        counts = counts + more
+    return numbers, offsets(counts)
 
 
 _aligners: dict[tuple[str, str], Aligner] = {}
@@ -158,7 +195,7 @@ def _distinct_pairs(docs: DataFrame, text: str, make: Callable[[], Aligner]) ->
 
         table = WordTable(learn, KNOWN_PARTS)
         for batch in slices(batches, "text"):
-            table.numbers([p for t in batch.column("text").to_pylist() for p in align.parts(t)])
+            number_parts(table, batch.column("text"))
             if len(met) > 4_000_000:
                 yield pa.RecordBatch.from_pydict({"pair": met})
                 met = np.zeros(0, np.int64)
@@ -188,7 +225,7 @@ def _counted(docs: DataFrame, text: str, make: Callable[[], Aligner], found: Per
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         align, index = make(), shared.value
-        counts = np.zeros(len(index.keys), np.int64)
+        counts, last = np.zeros((2, len(index.keys)), np.int64)
         linked: list[np.ndarray] = []
 
         def learn(parts: list[str]) -> np.ndarray:
@@ -202,20 +239,19 @@ def _counted(docs: DataFrame, text: str, make: Callable[[], Aligner], found: Per
 
         table = WordTable(learn, KNOWN_PARTS)
         for batch in slices(batches, "text"):
-            parts = [align.parts(t) for t in batch.column("text").to_pylist()]
-            numbers = table.numbers([p for text in parts for p in text])
+            numbers, bounds = number_parts(table, batch.column("text"))
             if not len(numbers):
                 continue
-            document = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
-            known = np.unique(document * len(table.rows) + numbers)
-            document, numbers = np.divmod(known, len(table.rows))
             start, size, changed = table.rows[numbers].T
-            size = np.where(np.bincount(document, changed, len(parts))[document] > 0, 0, size)
             at = offsets(size)
             pairs = linked[0][np.arange(at[-1]) + np.repeat(start - at[:-1], size)]
-            document = np.repeat(document, size)[pairs >= 0]
-            each = np.unique(document * len(counts) + pairs[pairs >= 0]) % max(1, len(counts))
-            counts += np.bincount(each, minlength=len(counts))
+            for first, stop, bad in zip(at[bounds], at[bounds[1:]], sums(changed, bounds)):
+                if not bad:
+                    own = pairs[first:stop]
+                    own = own[own >= 0]
+                    place = np.arange(len(own))
+                    last[own] = place
+                    counts[own[last[own] == place]] += 1  # each pair once
         task = TaskContext.get().partitionId()
         for bucket, (first, stop) in index.first.items():
             if counts[first:stop].any():
@@ -329,12 +365,13 @@ def _describer(block: DataFrame, counts: LinkCounts, top: np.ndarray, second_ids
 
     def make():
         align, (index, documents, top), shown = aligner(first, second), shared.value, []
+        write = GroupWriter(align)
 
         def learn(parts: list[str]) -> np.ndarray:
             if table.rows is None:
                 shown.clear()
             links = align(parts)
-            shown.extend(group_texts(links))
+            shown.extend(write(links))
             at = index(links.pairs)
             count = documents[at]
             highest = (at >= 0) & (count == top[links.pairs // second_ids])
@@ -343,13 +380,11 @@ def _describer(block: DataFrame, counts: LinkCounts, top: np.ndarray, second_ids
         table = WordTable(learn, KNOWN_PARTS)
 
         def describe(texts: list[str | None]) -> list:
-            parts = [align.parts(t) for t in texts]
-            numbers = table.numbers([p for text in parts for p in text])
-            bounds = offsets(map(len, parts))
+            numbers, bounds = number_parts(table, pa.array(texts, pa.string()))
             totals = sums(table.rows[numbers], bounds).astype(np.int64)
             totals[totals[:, 4] > 0] = 0
             tokens, numbers = totals[:, 0] > 0, numbers.tolist()
-            digests = [hashlib.sha256(";".join([shown[i] for i in numbers[a:b]]).encode()).hexdigest() if any_ else "" for a, b, any_ in zip(bounds, bounds[1:], tokens)]
+            digests = [hashlib.sha256("".join([shown[i] for i in numbers[a:b]])[:-1].encode()).hexdigest() if any_ else "" for a, b, any_ in zip(bounds, bounds[1:], tokens)]
             return [*totals[:, :4].T, digests, totals[:, 5], totals[:, 6]]
 
         return describe
