@@ -164,7 +164,7 @@ def number_parts(table: WordTable, texts: pa.Array) -> tuple[np.ndarray, np.ndar
     split = pc.split_pattern(texts, " ")
     counts = pc.fill_null(pc.list_value_length(split), 0).to_numpy(zero_copy_only=False).astype(np.int64)
     parts = pa.concat_arrays([split.flatten(), pa.array([p for text in rest for p in text], pa.string())]).dictionary_encode()
-    numbers = table.numbers(parts.dictionary.to_pylist())[parts.indices.to_numpy()]
+    numbers = table.numbers(parts.dictionary.to_numpy(zero_copy_only=False).tolist())[parts.indices.to_numpy()]
     if rest:
         more = np.array([len(text) for text in rest], np.int64)
         numbers = numbers[np.argsort(np.concatenate([np.repeat(np.arange(len(texts)), counts), np.repeat(np.arange(len(texts)), more)]), kind="stable")]
