@@ -6,9 +6,10 @@ So 'Z' < 'b' < 'nan' < 'z'.  Columns are not treated as categorical later:
 the trees split the codes as ordered numbers.
 
 The code lists are a DataFrame, never a driver-side dictionary, and codes
-are attached with one join per text column.  A code list that is small
-enough (its size is counted at fit time) is broadcast; a larger one goes
-through an ordinary shuffle join.  The fitted model saves its code table
+are attached with one join per text column.  A code list of at most
+`BROADCAST_BYTES` of text is broadcast.  Of a larger one, only the frequent values are, missing text
+among them if it is; all other rows find their codes in a shuffle join, which rows that have one already pass
+spread over all tasks.  So no value's rows meet in one task.  The fitted model saves its code table
 as Parquet next to its metadata, so it can travel inside a saved pipeline.
 """
 
@@ -34,7 +35,8 @@ from pyspark.sql import types as T
 from riskframe.session import stored
 
 MISSING_TEXT = "nan"
-BROADCAST_CODES = 1_000_000
+BROADCAST_BYTES = 32_000_000
+FREQUENT = 1000  # a value is frequent if it has at least one in so many rows, so a column has no more frequent values than this
 RANK_SLICE = 1_000_000
 
 
@@ -50,14 +52,18 @@ def category_code_table(df: DataFrame, columns: list[str], values_per_task: int
     (one row per column and slice) give the offsets; no task ever holds more
     than about `values_per_task` values.
     """
-    schema = "column string, value string, code bigint"
+    return counted_code_table(df, columns, values_per_task).select("column", "value", "code")
+
+
+def counted_code_table(df: DataFrame, columns: list[str], values_per_task: int = RANK_SLICE) -> DataFrame:
+    """The code table with `rows`, the number of rows that hold each value."""
     if not columns:
-        return df.sparkSession.createDataFrame([], schema)
+        return df.sparkSession.createDataFrame([], "column string, value string, code bigint, rows bigint")
     entries = [
         F.struct(F.lit(c).alias("column"), F.coalesce(F.col(c), F.lit(MISSING_TEXT)).alias("value"))
         for c in columns
     ]
-    distinct = df.select(F.inline(F.array(*entries))).distinct()
+    distinct = df.select(F.inline(F.array(*entries))).groupBy("column", "value").agg(F.count(F.lit(1)).alias("rows"))
     slices = max(1, -(-distinct.count() // values_per_task))
     # Range bounds come from a sample, so the slices are written once and read for both uses below.
     ranged = stored(distinct.repartitionByRange(slices, "column", "value").withColumn("_slice", F.spark_partition_id()), "category-slices")
@@ -67,45 +73,55 @@ def category_code_table(df: DataFrame, columns: list[str], values_per_task: int
     offsets = sizes.select("column", "_slice", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     inside = Window.partitionBy("column", "_slice").orderBy("value")
     return ranged.join(F.broadcast(offsets), ["column", "_slice"]).select(
-        "column", "value", (F.col("_offset") + F.row_number().over(inside) - 1).cast("bigint").alias("code")
+        "column", "value", (F.col("_offset") + F.row_number().over(inside) - 1).cast("bigint").alias("code"), "rows"
     )
 
 
-def apply_codes(df: DataFrame, codes: DataFrame, sizes: dict[str, int]) -> DataFrame:
-    """Replace each coded column by its code; a value missing from the list gets the list's size."""
+def apply_codes(df: DataFrame, codes: DataFrame, sizes: dict[str, int], long_lists: tuple[str, ...] = ()) -> DataFrame:
+    """Replace each coded column by its code; a value missing from the list gets the list's size.
+
+    `codes` holds `column`, `value`, `code` and `frequent`.  The lists of columns in `long_lists` are not broadcast whole.
+    """
     out = df
     order = list(df.columns)
     for c, size in sizes.items():
         if c not in order:
             continue
-        lookup = codes.where(F.col("column") == c).select(F.col("value").alias("_cv"), F.col("code").alias("_cc"))
-        if size <= BROADCAST_CODES:
-            lookup = F.broadcast(lookup)
-        out = (
-            out.withColumn("_ck", F.coalesce(F.col(c), F.lit(MISSING_TEXT)))
-            .join(lookup, F.col("_ck") == F.col("_cv"), "left")
-            .withColumn(c, F.coalesce(F.col("_cc"), F.lit(size).cast("bigint")))
-            .drop("_ck", "_cv", "_cc")
+        lookup = codes.where(F.col("column") == c).select(F.col("value").alias("_cv"), F.col("code").alias("_cc"), "frequent")
+        known = lookup.where("frequent") if c in long_lists else lookup
+        out = out.withColumn("_ck", F.coalesce(F.col(c), F.lit(MISSING_TEXT))).join(
+            F.broadcast(known.drop("frequent")), F.col("_ck") == F.col("_cv"), "left"
         )
-    return out.select(*order)
+        code = F.col("_cc")
+        if c in long_lists:
+            # As one key: of two, Spark would drop the constant one and bring the rows of a value together again.
+            spread = F.when(F.col("_cc").isNull(), 0).otherwise(1 + F.pmod(F.xxhash64(*order), F.lit(1 << 20)))
+            rest = lookup.where("not frequent").select(F.struct(F.lit(0).cast("bigint").alias("spread"), F.col("_cv").alias("value")).alias("_rk"), F.col("_cc").alias("_rc"))
+            out = out.withColumn("_ck", F.struct(spread.cast("bigint").alias("spread"), F.col("_ck").alias("value"))).join(rest, F.col("_ck") == F.col("_rk"), "left")
+            code = F.coalesce("_cc", "_rc")
+        out = out.withColumn(c, F.coalesce(code, F.lit(size).cast("bigint"))).select(*order)
+    return out
 
 
 class CategoryEncoderModel(Model, MLReadable, MLWritable):
     """Applies fitted code lists; see `apply_codes`."""
 
     sizes = Param(Params._dummy(), "sizes", "number of codes of each coded column")
+    longLists = Param(Params._dummy(), "longLists", "columns whose code list is too long to broadcast",
+                      typeConverter=TypeConverters.toListString)
 
-    def __init__(self, codes: DataFrame | None = None, sizes: dict[str, int] | None = None):
+    def __init__(self, codes: DataFrame | None = None, sizes: dict[str, int] | None = None, long_lists: list[str] | None = None):
         super().__init__()
         self.codes = codes
+        self._setDefault(longLists=[])
         if sizes is not None:
-            self._set(sizes=dict(sizes))
+            self._set(sizes=dict(sizes), longLists=list(long_lists or []))
 
     def getSizes(self) -> dict[str, int]:
         return dict(self.getOrDefault(self.sizes))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return apply_codes(dataset, self.codes, self.getSizes())
+        return apply_codes(dataset, self.codes, self.getSizes(), tuple(self.getOrDefault(self.longLists)))
 
     def write(self) -> MLWriter:
         return _EncoderWriter(self)
@@ -153,8 +169,11 @@ class CategoryEncoder(Estimator):
 
     def _fit(self, dataset: DataFrame) -> CategoryEncoderModel:
         columns = self.getOrDefault(self.inputCols) or text_columns(dataset)
-        codes = category_code_table(dataset, columns)
-        # Only one count per column reaches the driver.
-        codes = codes.persist()
-        sizes = {r["column"]: r["n"] for r in codes.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
-        return CategoryEncoderModel(codes=codes, sizes={c: int(sizes.get(c, 0)) for c in columns})
+        counted = counted_code_table(dataset, columns)
+        rows = F.sum("rows").over(Window.partitionBy("column"))
+        codes = stored(counted.select("column", "value", "code", (F.col("rows") * FREQUENT >= rows).alias("frequent")), "category-codes")
+        # Only two numbers per column reach the driver.
+        lists = codes.groupBy("column").agg(F.count(F.lit(1)), F.sum(F.octet_length("value") + 16)).collect()
+        sizes = {c: n for c, n, _ in lists}
+        long_lists = [c for c, _, size in lists if size > BROADCAST_BYTES]
+        return CategoryEncoderModel(codes, {c: sizes.get(c, 0) for c in columns}, long_lists)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.session import stored
 from riskframe.sources.sinks import write_submission
 from riskframe.sources.tables import KEY, LABEL
 
@@ -44,7 +45,11 @@ def attach_scores(template: DataFrame, scores: DataFrame, score_col: str = "scor
 
 def assemble_submission(template: DataFrame, scores: DataFrame, path: str | None = None,
                         score_col: str = "score") -> DataFrame:
-    """Validate, fill and (when a path is given) write the template as headed CSV."""
+    """Validate, fill and (when a path is given) write the template as headed CSV.
+
+    The scores are computed once and stored: they are read for the check, the file and the result.
+    """
+    scores = stored(scores.select(KEY, score_col), "scores")
     check_template(template, scores, score_col)
     filled = attach_scores(template, scores, score_col)
     if path is not None:

@@ -46,18 +46,26 @@ class LendingTables:
         return cls(
             train=read_table(spark, folder, "application_train", undeclared=True),
             test=read_table(spark, folder, "application_test", undeclared=True) if with_test else None,
-            histories={t: read_table(spark, folder, t) for t in HISTORY_TABLES},
+            histories=read_histories(spark, folder),
         )
 
 
+def read_histories(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {t: read_table(spark, folder, t) for t in HISTORY_TABLES}
+
+
 def derived_features(train: DataFrame) -> DataFrame:
     """SK_ID_CURR and the six derived columns."""
     return add_derived_features(train).select(KEY, *DERIVED_COLUMNS)
 
 
+def application_features(applications: DataFrame, histories: dict[str, DataFrame]) -> DataFrame:
+    """Every application column, the 6 derived and the 21 history columns."""
+    return attach_all_histories(add_derived_features(applications), histories)
+
+
 def unpruned_train_features(tables: LendingTables) -> DataFrame:
-    """Every training application column, the 6 derived and the 21 history columns."""
-    return attach_all_histories(add_derived_features(tables.train), tables.histories)
+    return application_features(tables.train, tables.histories)
 
 
 def all_applicant_rollup(tables: LendingTables) -> DataFrame:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +31,7 @@ from riskframe.operators.boosting import (
 from riskframe.operators.metrics import roc_auc, roc_curve
 from riskframe.operators.sampling import stratified_folds, stratified_holdout
 from riskframe.operators.submission import assemble_submission
-from riskframe.plans.features import LendingTables, build_feature_tables
+from riskframe.plans.features import LendingTables, application_features, build_feature_tables
 from riskframe.plans.prepare import PreparedTrain, prepare_test, prepare_train
 from riskframe.session import stored
 from riskframe.sources.sinks import load_model, save_model, write_headed_csv, write_importances
@@ -105,7 +105,14 @@ def tuned_boosting(tables: LendingTables, folder: str, settings: BoostingSetting
 
 @dataclass
 class HoldoutRun:
+    """A model fitted on four fifths of the applications, and the other fifth scored by it.
+
+    `fitting` and `held_out` are the two parts of the prepared table; `holdout_features` are the held-out rows before preparation.
+    """
+
     run: BoostingRun
+    fitting: DataFrame
+    held_out: DataFrame
     holdout_features: DataFrame
     scores: DataFrame
     auc: float | None
@@ -131,22 +138,30 @@ def holdout_validation(tables: LendingTables, folder: str, settings: BoostingSet
     )
     scores.write.parquet(f"{folder}/holdout_scores")
     scores = scores.sparkSession.read.parquet(f"{folder}/holdout_scores")
-    # written as one row, so that the figure outlives the run
-    report = f"{folder}/holdout_auc"
-    roc_auc(scores, LABEL, "score").coalesce(1).write.parquet(report)
-    auc = scores.sparkSession.read.parquet(report).first()["auc"]
+    auc = write_auc(scores, "score", f"{folder}/holdout_auc")
     write_headed_csv(roc_curve(scores, LABEL, "score"), f"{folder}/holdout_roc_curve")
-    return HoldoutRun(run=run, holdout_features=holdout_features, scores=scores, auc=auc)
+    held_out = prepared.table.join(split.where("holdout").select(KEY), KEY, "left_semi")
+    return HoldoutRun(run=run, fitting=fitting, held_out=held_out, holdout_features=holdout_features, scores=scores, auc=auc)
+
+
+def write_auc(scores: DataFrame, score: str, path: str) -> float | None:
+    """Write the exact AUC of a score column as one row, so that the figure outlives the run, and return it."""
+    roc_auc(scores, LABEL, score).coalesce(1).write.parquet(path)
+    return scores.sparkSession.read.parquet(path).first()["auc"]
 
 
 def rescore_saved_model(holdout: HoldoutRun, folder: str, name: str = "reloaded_model") -> DataFrame:
-    """Save the fitted pipeline, load it back, and score the holdout feature rows again."""
+    """Save the fitted pipeline, load it back, and score the holdout feature rows again.
+
+    Writes both scores of each application, and the AUC of the new ones to `reloaded_auc`.
+    """
     path = save_model(holdout.run.pipeline, folder, name)
-    loaded = load_model(path)
-    again = probability_of_default(loaded.transform(holdout.holdout_features)).select(
-        KEY, F.col("score").alias("score_loaded")
-    )
-    return holdout.scores.select(KEY, LABEL, F.col("score").alias("score_saved")).join(again, KEY, "left")
+    again = score_with_saved_model(path, holdout.holdout_features).withColumnRenamed("score", "score_loaded")
+    both = holdout.scores.select(KEY, LABEL, F.col("score").alias("score_saved")).join(again, KEY, "left")
+    both.write.parquet(f"{folder}/reloaded_scores")
+    both = both.sparkSession.read.parquet(f"{folder}/reloaded_scores")
+    write_auc(both, "score_loaded", f"{folder}/reloaded_auc")
+    return both
 
 
 def score_with_saved_model(model_path: str, features: DataFrame) -> DataFrame:
@@ -154,6 +169,14 @@ def score_with_saved_model(model_path: str, features: DataFrame) -> DataFrame:
     return probability_of_default(load_model(model_path).transform(features)).select(KEY, "score")
 
 
+def score_new_applications(model_path: str, applications: DataFrame, histories: dict[str, DataFrame]) -> DataFrame:
+    """Score applications by a saved model's path alone: training tables are neither needed nor read.
+
+    Columns, codes and fill values come from the saved pipeline, so the score of an application depends on its own rows only.
+    """
+    return score_with_saved_model(model_path, application_features(applications, histories))
+
+
 def score_test(run: BoostingRun, feature_test: DataFrame) -> DataFrame:
     """Probability of default per test application, on the training predictors selected by name."""
     prepared_test = prepare_test(feature_test, run.prepared.predictors)
@@ -182,26 +205,45 @@ class ForestSettings:
     max_memory_mb: int = 1024
 
 
-def forest_submission(tables: LendingTables, template: DataFrame, folder: str,
-                      settings: ForestSettings = ForestSettings()) -> DataFrame:
-    """A random forest regressor on the 0/1 label, mean-filled gaps, every test application scored.
-
-    Each table is filled with its own means: training rows with training
-    means, test rows with test means.  Every predictor is considered at each
-    split.
-    """
-    features = build_feature_tables(tables)
-    prepared = prepare_train(features.train)
-    train_assembler = PredictorAssembler(strategy="mean").fit(prepared.table)
+def fit_forest(table: DataFrame, settings: ForestSettings = ForestSettings()) -> RandomForestRegressionModel:
+    """A random forest regressor on the 0/1 label that considers every predictor at each split; gaps take the table's means."""
     forest = RandomForestRegressor(
         featuresCol="features", labelCol="label", numTrees=settings.trees, seed=settings.seed,
         featureSubsetStrategy="all", maxDepth=settings.max_depth, maxBins=settings.max_bins,
         maxMemoryInMB=settings.max_memory_mb, cacheNodeIds=True, checkpointInterval=10,
-    ).fit(train_assembler.transform(prepared.table))
-    prepared_test = prepare_test(features.test, prepared.predictors)
-    test_assembler = PredictorAssembler(strategy="mean").fit(prepared_test)
-    scores = forest.transform(test_assembler.transform(prepared_test)).select(KEY, F.col("prediction").alias("score"))
-    return assemble_submission(template, scores, f"{folder}/submission")
+    )
+    return forest.fit(PredictorAssembler(strategy="mean").fit(table).transform(table))
+
+
+def forest_scores(forest: RandomForestRegressionModel, table: DataFrame) -> DataFrame:
+    """The mean output of the trees for each row of a prepared table, whose gaps take its own means."""
+    filled = PredictorAssembler(strategy="mean").fit(table).transform(table)
+    return forest.transform(filled).select(KEY, F.col("prediction").alias("score"))
+
+
+def forest_submission(tables: LendingTables, template: DataFrame, folder: str,
+                      settings: ForestSettings = ForestSettings()) -> DataFrame:
+    """Fit a forest on all training applications, score every test application, fill and write the template."""
+    features = build_feature_tables(tables)
+    prepared = prepare_train(features.train)
+    forest = fit_forest(prepared.table, settings)
+    return assemble_submission(template, forest_scores(forest, prepare_test(features.test, prepared.predictors)), f"{folder}/submission")
+
+
+def compare_on_holdout(tables: LendingTables, folder: str, settings: BoostingSettings = VALIDATION,
+                       forest: ForestSettings = ForestSettings()) -> DataFrame:
+    """Fit boosted trees and a forest on the same rows and score the same holdout with both.
+
+    Writes the scores, and each model's exact AUC to `boosting_auc` and `forest_auc`.
+    """
+    holdout = holdout_validation(tables, folder, settings)
+    by_forest = forest_scores(fit_forest(holdout.fitting, forest), holdout.held_out).withColumnRenamed("score", "forest_score")
+    both = holdout.scores.withColumnRenamed("score", "boosting_score").join(by_forest, KEY, "left")
+    both.select(KEY, LABEL, "forest_score", "boosting_score").write.parquet(f"{folder}/compared_scores")
+    both = both.sparkSession.read.parquet(f"{folder}/compared_scores")
+    for model in ("forest", "boosting"):
+        write_auc(both, f"{model}_score", f"{folder}/{model}_auc")
+    return both
 
 
 def read_template(spark: SparkSession, folder: str) -> DataFrame:

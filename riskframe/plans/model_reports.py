@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from riskframe.operators.boosting import SCORING, VALIDATION, round_selection
 from riskframe.operators.metrics import approval_table, roc_auc, roc_curve
 from riskframe.plans import jobs
-from riskframe.plans.features import LendingTables, build_feature_tables
+from riskframe.plans.features import LendingTables, build_feature_tables, read_histories
 from riskframe.plans.prepare import prepare_train
 from riskframe.session import job_folder
-from riskframe.sources.tables import LABEL
+from riskframe.sources.sinks import save_model
+from riskframe.sources.tables import LABEL, read_table
 
 DEPTHS, STEP_SIZES = [2, 4], [0.05, 0.1]
 
@@ -70,9 +71,14 @@ def holdout_approval_table(spark: SparkSession, folder: str) -> DataFrame:
 def saved_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and save the boosted model, then score the unlabelled applications from its path alone."""
     out = job_folder(spark, "saved_model_scoring")
-    tables = LendingTables.read(spark, folder)
-    path = jobs.save_model(jobs.tuned_boosting(tables, out).pipeline, out, "model_to_load")
-    return jobs.score_with_saved_model(path, build_feature_tables(tables).test)
+    path = save_model(jobs.tuned_boosting(LendingTables.read(spark, folder, with_test=False), out).pipeline, out, "model_to_load")
+    applications = read_table(spark, folder, "application_test", undeclared=True)
+    return jobs.score_new_applications(path, applications, read_histories(spark, folder))
+
+
+def forest_holdout_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """The same holdout scored by the random forest and by boosted trees."""
+    return jobs.compare_on_holdout(LendingTables.read(spark, folder, with_test=False), job_folder(spark, "forest_holdout_validation"))
 
 
 def saved_model_rescore(spark: SparkSession, folder: str) -> DataFrame:

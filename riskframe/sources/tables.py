@@ -221,16 +221,25 @@ def _parsed(name: str, dtype: str) -> Column:
     return F.when(text.isNotNull() & value.isNull(), F.raise_error(message).cast(dtype)).otherwise(value).alias(name)
 
 
+def has_broken_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a field of a CSV file may hold a line break.
+
+    A quote inside a field is written twice, so at a break within a field the line has an odd number of quotes.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read headed CSV exports of a lending table, one file or a folder of them.
 
     Columns bind by header name, not position.  A field that is exactly a missing-value
-    token is NULL, quoted or not; other text stays as it is, line breaks included (so a file
-    is read by one task: export large tables as many files).  The declared columns that the file
+    token is NULL, quoted or not; other text stays as it is, line breaks included.  Where no field holds
+    a line break, many tasks share each file; otherwise one task reads it.  The declared columns that the file
     has come first, in declared order.  All others follow as DOUBLE if every value
     is a number, else as text.
     """
-    raw = spark.read.csv(path, header=True, inferSchema=False, multiLine=True, escape='"', mode="FAILFAST")
+    raw = spark.read.csv(path, header=True, inferSchema=False, multiLine=has_broken_lines(spark, path), escape='"', mode="FAILFAST")
     cleaned = raw.select(*[F.when(~_quoted(c).isin(MISSING_TOKENS), _quoted(c)).alias(c) for c in raw.columns])
     declared = [(c, t) for c, t in SCHEMAS[name] if c in raw.columns]
     others = [c for c in raw.columns if c not in dict(declared)]

@@ -37,9 +37,11 @@ def test_importances_cover_every_predictor(holdout):
     assert all(r["importance"] >= 0 for r in rows)
 
 
-def test_reloaded_pipeline_gives_the_same_holdout_scores(holdout):
-    rows = jobs.rescore_saved_model(holdout, tempfile.mkdtemp(prefix="riskframe-reload-")).collect()
+def test_reloaded_pipeline_gives_the_same_holdout_scores(spark, holdout):
+    out = tempfile.mkdtemp(prefix="riskframe-reload-")
+    rows = jobs.rescore_saved_model(holdout, out).collect()
     assert rows and all(r["score_saved"] == r["score_loaded"] for r in rows)
+    assert spark.read.parquet(f"{out}/reloaded_auc").first()["auc"] == holdout.auc
 
 
 def test_approximate_density_is_within_tolerance(spark, small_folder):

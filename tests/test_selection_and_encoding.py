@@ -6,6 +6,8 @@ import os
 import random
 import tempfile
 
+from pyspark.sql import functions as F
+
 from riskframe.operators.encoding import CategoryEncoder, CategoryEncoderModel, category_code_table
 from riskframe.operators.selection import (
     ConstantColumnFilter,
@@ -59,3 +61,23 @@ def test_sliced_ranking_gives_the_same_codes(spark):
     assert whole == sliced
     xs = sorted({w if w else "nan" for w in words}, key=lambda v: v.encode("utf-8"))
     assert [v for c, v, _ in sorted(whole, key=lambda t: (t[0], t[2])) if c == "x"] == xs
+
+
+def test_long_code_lists_give_the_same_codes_and_spread_frequent_values(spark, monkeypatch):
+    rows = [(i, None if i % 2 else f"v{i % 5000}", "x" if i % 3 else f"w{i}") for i in range(40_000)]
+    df = spark.createDataFrame(rows, "id long, a string, b string")
+    short = CategoryEncoder().fit(df)
+    monkeypatch.setattr("riskframe.operators.encoding.BROADCAST_BYTES", 1000)
+    long = CategoryEncoder().fit(df)
+    assert (short.getOrDefault("longLists"), sorted(long.getOrDefault("longLists"))) == ([], ["a", "b"])
+    new = df.union(spark.createDataFrame([(-1, "unseen", "unseen"), (-2, "v0", None)], df.schema))
+    assert sorted(long.transform(new).collect()) == sorted(short.transform(new).collect())
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        dealt = [r["count"] for r in long.transform(df).groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert len(dealt) == 8 and max(dealt) < 1.5 * len(rows) / 8  # although half of `a` is missing and most of `b` is one value

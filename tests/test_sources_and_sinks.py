@@ -53,6 +53,23 @@ def test_csv_scan_keeps_undeclared_columns_and_odd_text(spark):
     assert [tuple(r) for r in df.orderBy("SK_ID_CURR").collect()] == [(100001, None, 1.5, " NA "), (100002, 'a "b", c\\d', None, "x\ny")]
 
 
+def test_one_large_csv_file_is_shared_by_tasks_unless_a_field_breaks_a_line(spark):
+    plain, broken = (os.path.join(_scratch(), "bureau.csv") for _ in range(2))
+    rows = [f'{i},"type ""{i}"", x",{i / 4}\n' for i in range(20_000)]  # rows made up for the test
+    for path, last in ((plain, '20000,"a b",1\n'), (broken, '20000,"a\nb",1\n')):
+        with open(path, "w") as f:
+            f.writelines(["SK_ID_CURR,CREDIT_TYPE,AMT_CREDIT_SUM\n", *rows, last])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        one, other = (read_csv_table(spark, path, "bureau") for path in (plain, broken))
+        assert one.rdd.getNumPartitions() > 3 and other.rdd.getNumPartitions() == 1
+        found = [{r["SK_ID_CURR"]: tuple(r) for r in df.collect()} for df in (one, other)]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert found[0].pop(20_000)[2] == "a b" and found[1].pop(20_000)[2] == "a\nb"
+    assert found[0] == found[1] and len(found[0]) == 20_000 and found[0][7] == (7, 1.75, 'type "7", x')
+
+
 @pytest.mark.parametrize("field", ["12x", "1.5", "1e400"])
 def test_csv_scan_stops_on_a_malformed_number(spark, field):
     path = os.path.join(_scratch(), "bureau.csv")
