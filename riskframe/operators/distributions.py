@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.operators.quantiles import exact_quantiles
 
 GRID_POINTS = 100
+KERNEL_REACH = 39  # bandwidths; farther away exp(-z * z / 2) is zero in double precision
 SQRT_2PI = math.sqrt(2 * math.pi)
 
 
@@ -95,25 +96,27 @@ def _bandwidths(long: DataFrame, label: str) -> DataFrame:
     return stats.withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2)))
 
 
-def _grid(stats: DataFrame, label: str) -> DataFrame:
-    point = F.explode(F.sequence(F.lit(0), F.lit(GRID_POINTS - 1))).alias("point")
-    g = stats.select("column", label, "_n", "_h", "_lo", "_hi", point)
-    x = F.col("_lo") - 3 * F.col("_h") + F.col("point") * (
-        F.col("_hi") - F.col("_lo") + 6 * F.col("_h")
-    ) / (GRID_POINTS - 1)
-    return g.withColumn("x", x)
+def _at_point() -> Column:
+    """The position of a grid point: the grid reaches three bandwidths beyond the values on either side."""
+    return F.col("_lo") - 3 * F.col("_h") + F.col("point") * (F.col("_hi") - F.col("_lo") + 6 * F.col("_h")) / (GRID_POINTS - 1)
+
+
+def kernel_pairs(weighted: DataFrame, stats: DataFrame, label: str, at: str) -> DataFrame:
+    """Each value with the grid points `x` near enough for a kernel that is not zero in double precision."""
+    step = (F.col("_hi") - F.col("_lo") + 6 * F.col("_h")) / (GRID_POINTS - 1)
+    place = lambda value: (value - F.col("_lo") + 3 * F.col("_h")) / step
+    first = F.greatest(F.floor(place(F.col(at) - KERNEL_REACH * F.col("_h"))), F.lit(0))
+    last = F.least(F.ceil(place(F.col(at) + KERNEL_REACH * F.col("_h"))), F.lit(GRID_POINTS - 1))
+    near = weighted.join(F.broadcast(stats), ["column", label]).withColumn("point", F.explode(F.sequence(first.cast("int"), last.cast("int"))))
+    return near.withColumn("x", _at_point())
 
 
 def _kernel_sum(weighted: DataFrame, stats: DataFrame, label: str, at: str) -> DataFrame:
     """Sum of weight * phi((x - at) / h) per grid point, divided by n * h."""
-    grid = _grid(stats, label)
+    grid = stats.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(GRID_POINTS - 1)))).withColumn("x", _at_point())
     z = (F.col("x") - F.col(at)) / F.col("_h")
     contrib = F.col("_wt") * F.exp(-0.5 * z * z) / SQRT_2PI
-    sums = (
-        weighted.join(F.broadcast(grid), ["column", label])
-        .groupBy("column", label, "point")
-        .agg(F.sum(contrib).alias("_sum"))
-    )
+    sums = kernel_pairs(weighted, stats, label, at).groupBy("column", label, "point").agg(F.sum(contrib).alias("_sum"))
     return (
         grid.join(sums, ["column", label, "point"], "left")
         .select(

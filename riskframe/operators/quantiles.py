@@ -2,17 +2,17 @@
 
 `percentile` keeps every value of a group in one aggregation buffer, which
 does not survive a column of billions of rows.  Here the value at a given
-rank is found by narrowing histograms instead:
+rank is found by bracketing it:
 
 1. one aggregate gives, per group, the number of values and their range;
-2. each pass counts the values of the still-open ranges into equal-width
-   buckets (a grouped aggregate with map-side combining, so its shuffle is
-   at most one small row per bucket and task) and keeps, for each wanted
-   rank, only the bucket that holds it;
+2. each pass takes a mergeable sketch of the still-open ranges, reads two values off it that lie just below and
+   above the wanted rank, and counts exactly how many values are below, at, between and above them: what holds
+   the rank is the next range.  The sketch's error is relative to the number of values, so a pass leaves
+   about a fiftieth of them, however they are spread;
 3. once a range holds few enough values, a window ranks just those values.
 
-Only bucket counts and the wanted values reach the driver.  Equal values
-always fall in one bucket, so heavy ties end the search early.
+Only sketches, counts and the wanted values reach the driver.  A value with many ties is
+met as a bracket and ends the search at once.
 """
 
 from __future__ import annotations
@@ -24,9 +24,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BUCKETS = 512
 WINDOW_LIMIT = 200_000
-MAX_PASSES = 8
+SKETCH_SIZE = 1024
+GRID = 200  # values read off a sketch; the two around a rank are at least half a percent away, more than the sketch errs
 
 
 class RankValues(defaultdict):
@@ -109,11 +109,9 @@ def exact_ranks(long: DataFrame, groups: list[str], value: str,
         )
         return joined.where((v >= F.col("_lo")) & (v <= F.col("_hi")))
 
-    passes = 0
     while open_targets:
-        passes += 1
-        to_window = {t: s for t, s in open_targets.items() if s[3] <= WINDOW_LIMIT or passes > MAX_PASSES}
-        to_bucket = {t: s for t, s in open_targets.items() if t not in to_window}
+        to_window = {t: s for t, s in open_targets.items() if s[3] <= WINDOW_LIMIT}
+        to_bracket = {t: s for t, s in open_targets.items() if t not in to_window}
 
         if to_window:
             ranges: dict[tuple, int] = {}
@@ -131,39 +129,39 @@ def exact_ranks(long: DataFrame, groups: list[str], value: str,
                 result[key][rank] = by_rid_rank[(ranges[(key, s[0], s[1])], s[2])]
                 del open_targets[(key, rank)]
 
-        if not to_bucket:
+        if not to_bracket:
             continue
         ranges = {}
-        for (key, _), (lo, hi, _, _) in to_bucket.items():
+        for (key, _), (lo, hi, _, _) in to_bracket.items():
             ranges.setdefault((key, lo, hi), len(ranges))
-        width = (F.col("_hi") - F.col("_lo"))
-        bucket = F.least(F.floor((v - F.col("_lo")) / width * BUCKETS), F.lit(BUCKETS - 1)).cast("int")
-        hist = (
-            in_range(ranges_frame(ranges))
-            .groupBy("_rid", bucket.alias("_b"))
-            .agg(F.count(v).alias("_c"), F.min(v).alias("_bmin"), F.max(v).alias("_bmax"))
-            .collect()
-        )
-        per_range: dict[int, list] = defaultdict(list)
-        for r in hist:
-            per_range[r["_rid"]].append((r["_b"], r["_c"], r["_bmin"], r["_bmax"]))
-        for rows in per_range.values():
-            rows.sort()
-        for (key, rank), s in to_bucket.items():
-            lo, hi, local, size = s
-            seen = 0
-            for _, count, bmin, bmax in per_range[ranges[(key, lo, hi)]]:
-                if local < seen + count:
-                    if bmin == bmax:
-                        result[key][rank] = bmin
+        targets = list(to_bracket)
+        grid = F.array(*[F.lit(i / GRID) for i in range(GRID + 1)])
+        sketch = F.kll_sketch_agg_double(v, SKETCH_SIZE)
+        sketches = in_range(ranges_frame(ranges)).groupBy("_rid").agg(F.kll_sketch_get_quantile_double(sketch, grid))
+        marks = dict(sketches.collect())
+        brackets = []
+        for number, (key, rank) in enumerate(targets):
+            lo, hi, local, size = to_bracket[key, rank]
+            at, rid = GRID * (local + 0.5) / size, ranges[(key, lo, hi)]
+            brackets.append((number, rid, marks[rid][max(0, math.floor(at) - 1)], marks[rid][min(GRID, math.ceil(at) + 1)]))
+        # One bracket for each wanted rank: a few rows.
+        bracketed = in_range(ranges_frame(ranges)).join(F.broadcast(spark.createDataFrame(brackets, "_t int, _rid int, _a double, _b double")), "_rid")
+        part = (v >= F.col("_a")).cast("int") + (v > F.col("_a")).cast("int") + (v >= F.col("_b")).cast("int") + (v > F.col("_b")).cast("int")
+        counted = bracketed.groupBy("_t", part.alias("_part")).agg(F.count(v), F.min(v), F.max(v)).collect()
+        parts: dict[int, list] = defaultdict(list)
+        for number, *found in sorted(tuple(r) for r in counted):
+            parts[number].append(found)
+        for number, (key, rank) in enumerate(targets):
+            local = to_bracket[key, rank][2]
+            for _, count, lowest, highest in parts[number]:
+                if local < count:
+                    if lowest == highest:
+                        result[key][rank] = lowest
                         del open_targets[(key, rank)]
-                    elif count == size and bmin == lo and bmax == hi:
-                        # No narrowing possible with this bucket width: rank these values directly.
-                        open_targets[(key, rank)] = [lo, hi, local, 0]
                     else:
-                        open_targets[(key, rank)] = [bmin, bmax, local - seen, count]
+                        open_targets[(key, rank)] = [lowest, highest, local, count]
                     break
-                seen += count
+                local -= count
     return result
 
 

@@ -25,7 +25,7 @@ def test_describe_quartiles_are_interpolated(spark):
 
 def test_exact_ranks_match_sorting_when_refinement_is_forced(spark, monkeypatch):
     monkeypatch.setattr(quantiles, "WINDOW_LIMIT", 50)
-    monkeypatch.setattr(quantiles, "BUCKETS", 4)
+    monkeypatch.setattr(quantiles, "GRID", 4)
     rng = random.Random(7)
     values = [rng.choice([rng.gauss(0, 1), rng.expovariate(0.001), 5.0]) for _ in range(3000)]
     values += [float("inf"), float("-inf"), float("nan")]
