@@ -28,6 +28,7 @@ from riskframe.operators.boosting import (
     tune_and_fit,
     tune_grid,
 )
+from riskframe.operators.explanations import explain_scores, explained_importance, prediction_changes, tree_nodes
 from riskframe.operators.metrics import roc_auc, roc_curve
 from riskframe.operators.sampling import stratified_folds, stratified_holdout
 from riskframe.operators.submission import assemble_submission
@@ -83,7 +84,7 @@ def fit_boosting(prepared: PreparedTrain, settings: BoostingSettings, rows: Data
         history=history_frame(spark, tuned.history),
         final_trees=tuned.final_trees,
         best_round=tuned.best_round,
-        importances=importance_table(spark, tuned.model.featureImportances, prepared.predictors),
+        importances=importance_table(spark, prediction_changes(tree_nodes(spark, tuned.model), len(prepared.predictors)), prepared.predictors),
         grid=pairs,
     )
 
@@ -177,6 +178,20 @@ def score_new_applications(model_path: str, applications: DataFrame, histories:
     return score_with_saved_model(model_path, application_features(applications, histories))
 
 
+def explain_new_applications(model_path: str, applications: DataFrame, histories: dict[str, DataFrame], folder: str) -> DataFrame:
+    """How far each predictor moved the score of each application, by a saved model.
+
+    Writes the explanations, and to `explained_importances` how much each predictor counts over all applications.
+    """
+    pipeline = load_model(model_path)
+    assembler, trees = pipeline.stages[-2:]
+    scored = pipeline.transform(application_features(applications, histories))
+    explain_scores(scored, trees, assembler.getOrDefault("predictors"), KEY).write.parquet(f"{folder}/explanations")
+    explained = applications.sparkSession.read.parquet(f"{folder}/explanations")
+    write_headed_csv(explained_importance(explained), f"{folder}/explained_importances")
+    return explained
+
+
 def score_test(run: BoostingRun, feature_test: DataFrame) -> DataFrame:
     """Probability of default per test application, on the training predictors selected by name."""
     prepared_test = prepare_test(feature_test, run.prepared.predictors)

@@ -76,6 +76,14 @@ def saved_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.score_new_applications(path, applications, read_histories(spark, folder))
 
 
+def score_explanations(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each predictor moved the score of each unlabelled application away from the model's base."""
+    out = job_folder(spark, "score_explanations")
+    path = save_model(jobs.tuned_boosting(LendingTables.read(spark, folder, with_test=False), out).pipeline, out, "model_to_load")
+    applications = read_table(spark, folder, "application_test", undeclared=True)
+    return jobs.explain_new_applications(path, applications, read_histories(spark, folder), out)
+
+
 def forest_holdout_validation(spark: SparkSession, folder: str) -> DataFrame:
     """The same holdout scored by the random forest and by boosted trees."""
     return jobs.compare_on_holdout(LendingTables.read(spark, folder, with_test=False), job_folder(spark, "forest_holdout_validation"))

@@ -69,9 +69,7 @@ def test_round_selection_rule():
 
 
 def test_importances_rank_by_value_then_name_descending(spark):
-    from pyspark.ml.linalg import Vectors
-
-    ranked = importance_table(spark, Vectors.dense([0.25, 0.25, 0.5]), ["a", "b", "c"]).orderBy("rank").collect()
+    ranked = importance_table(spark, [0.25, 0.25, 0.5], ["a", "b", "c"]).orderBy("rank").collect()
     assert [r["Feature"] for r in ranked] == ["c", "b", "a"]
     assert sum(r["importance"] for r in ranked) == pytest.approx(100.0)
 
