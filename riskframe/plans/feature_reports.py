@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.operators import repayment
+from riskframe.operators.arrears import roll_rates
 from riskframe.operators.assembly import PredictorAssembler, column_means, training_matrix
 from riskframe.operators.drift import column_drift
+from riskframe.operators.integrity import link_report
 from riskframe.operators.metrics import roc_auc
 from riskframe.operators.sampling import stratified_folds, stratified_holdout
 from riskframe.operators.selection import constant_column_report, dropped_columns, sparse_column_report
@@ -20,6 +22,7 @@ from riskframe.plans.features import (
     all_applicant_rollup,
     build_feature_tables,
     derived_features,
+    read_histories,
     single_history_features,
     unpruned_train_features,
 )
@@ -175,6 +178,20 @@ def repayment_behaviour(spark: SparkSession, folder: str) -> DataFrame:
     return repayment.repayment_behaviour(applicants, read_table(spark, folder, "installments_payments"))
 
 
+def delinquency_roll_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How earlier loans and cards move between stages of arrears from one month to the next."""
+    return roll_rates({product: read_table(spark, folder, f"{product}_balance") for product in ("pos_cash", "credit_card")})
+
+
+def history_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated rows, missing keys and keys without a match in the five history tables."""
+    histories = read_histories(spark, folder)
+    applications = read_table(spark, folder, "application_train").select(KEY).union(read_table(spark, folder, "application_test").select(KEY))
+    loans = ["pos_cash_balance", "credit_card_balance", "installments_payments"]
+    links = [(history, KEY, applications) for history in histories] + [(history, "SK_ID_PREV", histories["previous_application"]) for history in loans]
+    return link_report(histories, links)
+
+
 def train_test_drift(spark: SparkSession, folder: str) -> DataFrame:
     """How far each feature of the applications to be scored differs from the training applications."""
     features = build_feature_tables(_tables(spark, folder, with_test=True))

@@ -30,6 +30,7 @@ from riskframe.operators.boosting import (
 )
 from riskframe.operators.explanations import explain_scores, explained_importance, prediction_changes, tree_nodes
 from riskframe.operators.metrics import roc_auc, roc_curve
+from riskframe.operators.repayment import repayment_behaviour
 from riskframe.operators.sampling import stratified_folds, stratified_holdout
 from riskframe.operators.submission import assemble_submission
 from riskframe.plans.features import LendingTables, application_features, build_feature_tables
@@ -77,6 +78,7 @@ def fit_boosting(prepared: PreparedTrain, settings: BoostingSettings, rows: Data
         found = tune_grid(matrix, settings, *grid)
         tuned, pairs = found.tuned, grid_frame(spark, found)
     pipeline = PipelineModel([prepared.constant, prepared.encoder, assembler, tuned.model])
+    predictors = assembler.getOrDefault("predictors")
     return BoostingRun(
         prepared=prepared,
         assembler=assembler,
@@ -84,7 +86,7 @@ def fit_boosting(prepared: PreparedTrain, settings: BoostingSettings, rows: Data
         history=history_frame(spark, tuned.history),
         final_trees=tuned.final_trees,
         best_round=tuned.best_round,
-        importances=importance_table(spark, prediction_changes(tree_nodes(spark, tuned.model), len(prepared.predictors)), prepared.predictors),
+        importances=importance_table(spark, prediction_changes(tree_nodes(spark, tuned.model), len(predictors)), predictors),
         grid=pairs,
     )
 
@@ -261,5 +263,24 @@ def compare_on_holdout(tables: LendingTables, folder: str, settings: BoostingSet
     return both
 
 
+def compare_with_behaviour(tables: LendingTables, folder: str, settings: BoostingSettings = VALIDATION) -> DataFrame:
+    """Fit boosted trees with and without `repayment_behaviour` on the same rows and score the same holdout with both.
+
+    Writes the scores, and each model's exact AUC to `base_auc` and `extended_auc`.
+    """
+    holdout = holdout_validation(tables, folder, settings)
+    behaviour = stored(repayment_behaviour(tables.train, tables.histories["installments_payments"]), "repayment-behaviour")
+    extended = fit_boosting(holdout.run.prepared, settings, rows=holdout.fitting.join(behaviour, KEY, "left"))
+    write_importances(extended.importances, folder, "extended_model")
+    rows = extended.assembler.transform(holdout.held_out.join(behaviour, KEY, "left"))
+    scores = probability_of_default(extended.pipeline.stages[-1].transform(rows)).select(KEY, F.col("score").alias("extended_score"))
+    both = holdout.scores.withColumnRenamed("score", "base_score").join(scores, KEY, "left")
+    both.write.parquet(f"{folder}/compared_scores")
+    both = both.sparkSession.read.parquet(f"{folder}/compared_scores")
+    for model in ("base", "extended"):
+        write_auc(both, f"{model}_score", f"{folder}/{model}_auc")
+    return both
+
+
 def read_template(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "sample_submission")

@@ -9,14 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators.boosting import SCORING, VALIDATION, round_selection
-from riskframe.operators.metrics import approval_table, roc_auc, roc_curve
+from riskframe.operators.metrics import approval_table, group_report, roc_auc, roc_curve
 from riskframe.plans import jobs
 from riskframe.plans.features import LendingTables, build_feature_tables, read_histories
 from riskframe.plans.prepare import prepare_train
 from riskframe.session import job_folder
 from riskframe.sources.sinks import save_model
-from riskframe.sources.tables import LABEL, read_table
+from riskframe.sources.tables import KEY, LABEL, read_table
 
+GROUP_COLUMNS = ["CODE_GENDER", "NAME_FAMILY_STATUS", "NAME_CONTRACT_TYPE", "NAME_EDUCATION_TYPE", "OCCUPATION_TYPE"]
 DEPTHS, STEP_SIZES = [2, 4], [0.05, 0.1]
 
 
@@ -68,6 +69,17 @@ def holdout_approval_table(spark: SparkSession, folder: str) -> DataFrame:
     return approval_table(boosting_holdout_validation(spark, folder), LABEL, "score")
 
 
+def holdout_group_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How the boosted model treats groups of applicants: their unpaid share, mean score and AUC on the holdout."""
+    groups = read_table(spark, folder, "application_train").select(KEY, *GROUP_COLUMNS)
+    return group_report(boosting_holdout_validation(spark, folder).join(groups, KEY), GROUP_COLUMNS, LABEL, "score")
+
+
+def behaviour_boosting_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """The same holdout scored with and without features of how applicants repaid earlier instalments."""
+    return jobs.compare_with_behaviour(LendingTables.read(spark, folder, with_test=False), job_folder(spark, "behaviour_boosting_validation"))
+
+
 def saved_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and save the boosted model, then score the unlabelled applications from its path alone."""
     out = job_folder(spark, "saved_model_scoring")

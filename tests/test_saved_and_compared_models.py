@@ -9,6 +9,7 @@ import pytest
 
 from riskframe.operators.assembly import PredictorAssembler, column_means
 from riskframe.operators.boosting import BoostingSettings
+from riskframe.operators.metrics import group_report
 from riskframe.plans import jobs
 from riskframe.plans.features import LendingTables, read_histories
 from riskframe.sources.tables import read_table
@@ -55,3 +56,22 @@ def test_gaps_take_the_mean_of_finite_values(spark):
     assert dict(column_means(df, ["a", "b"]).collect()) == {"a": 2.0, "b": None}
     filled = PredictorAssembler(strategy="mean").fit(df).fill(df).select("a", "b").collect()
     assert [tuple(r) for r in filled] == [(1.0, 0.0), (3.0, 0.0), (2.0, 0.0), (2.0, 0.0)]
+
+
+def test_repayment_features_are_compared_on_the_same_holdout(spark, small_folder, compared):
+    out = tempfile.mkdtemp(prefix="riskframe-behaviour-")
+    rows = jobs.compare_with_behaviour(LendingTables.read(spark, small_folder, with_test=False), out, SHORT).collect()
+    assert {r["SK_ID_CURR"]: r["base_score"] for r in rows} == {r["SK_ID_CURR"]: r["boosting_score"] for r in compared[1]}
+    features = {r["Feature"] for r in spark.read.csv(f"{out}/extended_model_importances", header=True).collect()}
+    assert {"late_instalments", "missed_instalments", "max_delay", "amount_due", "amount_paid", "instalments"} <= features
+    for model in ("base", "extended"):
+        assert spark.read.parquet(f"{out}/{model}_auc").first()["auc"] == pytest.approx(auc(rows, f"{model}_score"), abs=1e-12)
+
+
+def test_groups_are_reported_with_missing_values(spark):
+    rows = [(1, 0.9, "a", None), (0, 0.1, "a", None), (0, 0.9, "a", "x"), (0, 0.4, "A", None)]
+    df = spark.createDataFrame(rows, "TARGET int, score double, g string, h string")
+    found = {tuple(r[:2]): tuple(r[2:]) for r in group_report(df, ["g", "h"], "TARGET", "score").collect()}
+    assert found[("g", "a")] == pytest.approx((3, 1, 1 / 3, 1.9 / 3, 0.75))
+    assert found[("g", "A")] == (1, 0, 0.0, 0.4, None) and found[("h", "x")] == (1, 0, 0.0, 0.9, None)
+    assert found[("h", None)] == pytest.approx((3, 1, 1 / 3, 1.4 / 3, 1.0))
