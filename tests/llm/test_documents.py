@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -185,3 +186,23 @@ def test_benchmark_passages_are_found_with_replaced_words(spark, odd_docs, no_do
     assert sorted(r["doc_id"] for r in without_benchmark(docs, benchmark).collect()) == [3, 4]
     assert without_benchmark(odd_docs, benchmark).count() == odd_docs.count() and without_benchmark(no_docs, benchmark).count() == 0
     assert without_benchmark(odd_docs, benchmark.where("false")).count() == odd_docs.count()
+
+
+@pytest.mark.parametrize("limit", [64_000_000, 0])
+def test_short_items_are_found_with_any_fifth_of_their_words_replaced(spark, monkeypatch, limit):
+    monkeypatch.setattr("riskframe.llm.decontamination.BROADCAST_BYTES", limit)
+    rng, items, docs = random.Random(8), [], []
+    for size in [*range(3, 31), 40, 60]:  # made-up words, so that only quotes can match
+        words = [f"q{size}x{i}" for i in range(size)]
+        items.append((size, " ".join(words)))
+        for _ in range(12):
+            for replaced in (size // 5, size // 2 + 1):
+                quoted = list(words)
+                for i in rng.sample(range(size), replaced):
+                    quoted[i] = "other"
+                docs.append((len(docs), size, replaced, " ".join(["before"] * rng.randrange(3) + quoted + ["after"] * rng.randrange(3))))
+    table = spark.createDataFrame([(d, t) for d, _, _, t in docs], "doc_id int, text string")
+    found = {tuple(r[:2]) for r in benchmark_overlaps(table, spark.createDataFrame(items, "item_id int, text string")).collect()}
+    quoted = {(d, size) for d, size, replaced, _ in docs if size >= 4 and replaced == size // 5}
+    assert quoted <= found
+    assert all(size - replaced >= 0.8 * min(size, 25) for d, size, replaced, _ in docs if (d, size) in found)
