@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.recurrent import Adam
+from riskframe.llm.words import SLICE_BYTES, WordTable, offsets, slices, sums, with_text_columns
 from riskframe.session import stored
-from riskframe.llm.words import WordTable, offsets, slices, sums, with_text_columns
 
 OWN, ENDINGS = 63, 64
 SYMBOLS = OWN + ENDINGS
@@ -33,7 +33,6 @@ ROUNDS = 4
 STEP_WORDS = 1024
 LEAST_WORDS = 2_000_000  # a smaller corpus is read several times
 TASK_WORDS = 200_000  # fewer words are no work for a task of their own
-SPACE = r"[\x09-\x0D\x1C-\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]+"  # where str.split() splits
 
 
 @dataclass
@@ -50,10 +49,22 @@ def _ending(word: str) -> int:
     return OWN + zlib.crc32(word[-2:].encode("utf-8", "replace")) % ENDINGS
 
 
+def coded_words(texts: list[str | None]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of the texts in order, each different one held once, and where those of each text begin."""
+    split = [(t or "").lower().split() for t in texts]
+    return pa.array([w for words in split for w in words], pa.string()).dictionary_encode(), offsets(map(len, split))
+
+
 def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """`word`, `n` over all whole texts; words are lower-cased and split at white space."""
-    word = F.explode(F.split(F.lower(text), SPACE))
-    return docs.select(word.alias("word")).where("word <> ''").groupBy("word").agg(F.count("*").alias("n"))
+
+    def count(batches):
+        for part in slices(batches, "text", 4 * SLICE_BYTES):
+            words, _ = coded_words(part.column("text").to_pylist())
+            yield pa.RecordBatch.from_arrays([words.dictionary, pa.array(np.bincount(words.indices, minlength=len(words.dictionary)))], names=["word", "n"])
+
+    counted = docs.select(F.col(text).cast("string").alias("text")).mapInArrow(count, "word string, n bigint")
+    return counted.groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def _rows_of(known: dict[str, tuple[int, float]], once: np.ndarray):
@@ -71,6 +82,12 @@ def _rows_of(known: dict[str, tuple[int, float]], once: np.ndarray):
     return rows
 
 
+def _rows(table: WordTable, words: pa.DictionaryArray) -> np.ndarray:
+    """The row of each word in `table`, where each different word is looked up once."""
+    numbers = table.numbers(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+    return table.rows[numbers[words.indices.to_numpy()]]
+
+
 def _around(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """For each position the symbols at `SIDES`, with a border beyond the ends of each text."""
     reach = max(SIDES)
@@ -137,12 +154,11 @@ def train_network(docs: DataFrame, text: str, known: dict, once: np.ndarray, tot
             table, own, seen, rng = WordTable(_rows_of(known, once)), {k: v.copy() for k, v in start.items()}, 0, np.random.default_rng(seed)
             adam = Adam(own, rate)
             for part in slices(batches, "text"):
-                split = [t.lower().split() for t in part.column("text").to_pylist()]
-                numbers = table.numbers([w for words in split for w in words])
-                if not len(numbers):
+                words, bounds = coded_words(part.column("text").to_pylist())
+                if not len(words):
                     continue
-                symbols = table.rows[numbers, 0].astype(np.int64)
-                around = _around(symbols, offsets(map(len, split)))
+                symbols = _rows(table, words)[:, 0].astype(np.int64)
+                around = _around(symbols, bounds)
                 for _ in range(passes):
                     for at in np.array_split(rng.permutation(len(symbols)), -(-len(symbols) // STEP_WORDS)):
                         adam.step(_gradients(own, around[:, at], symbols[at]))
@@ -199,13 +215,12 @@ def score_likelihood(docs: DataFrame, model: MaskedModel, text: str = "text", ke
         table = WordTable(_rows_of(known, once))
 
         def score(texts):
-            split = [(t or "").lower().split() for t in texts]
-            bounds, words = offsets(map(len, split)), [w for words in split for w in words]
-            rows = table.rows[numbers] if len(numbers := table.numbers(words)) else np.zeros((0, 3), np.float32)
+            words, bounds = coded_words(texts)
+            rows = _rows(table, words)
             symbols = rows[:, 0].astype(np.int64)
             each = _log_probability(params, _around(symbols, bounds), symbols) + rows[:, 1]
             other = np.flatnonzero(rows[:, 2])
-            ends, other = np.searchsorted(other, bounds), [words[i] for i in other.tolist()]
+            ends, other = np.searchsorted(other, bounds), words.take(pa.array(other)).cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
             return [np.diff(bounds), sums(each, bounds), [other[a:b] for a, b in zip(ends[:-1], ends[1:])]]
 
         return score
