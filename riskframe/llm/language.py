@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.sampling import sample_by_class
 from riskframe.llm.words import WordTable, ngram_slots, ngram_sums, offsets, slices, sums, with_text_columns
+from riskframe.session import stored
 
 UNDETERMINED = "und"
 SIZES = (2, 3, 4)
@@ -73,7 +74,9 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", by: s
             yield pa.RecordBatch.from_pydict({"lang": list(totals), "counts": [v.tobytes() for v in totals.values()]})
 
     totals: dict[str, np.ndarray] = {}
-    for name, counts in sample.select(F.col(lang).cast("string").alias(lang), text).coalesce(8).mapInArrow(count, "lang string, counts binary").toLocalIterator():
+    # written first, so that the documents are searched in parallel; the sample itself is small
+    chosen = stored(sample.select(F.col(lang).cast("string").alias(lang), text), "labelled-texts")
+    for name, counts in chosen.coalesce(8).mapInArrow(count, "lang string, counts binary").toLocalIterator():
         totals[name] = totals.get(name, 0) + np.frombuffer(counts)
     languages = sorted(totals)
     if not languages:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from riskframe.llm.recurrent import Adam, AttentiveNetwork
 from riskframe.llm.sampling import sample_by_class
 from riskframe.llm.words import WordTable, ngram_slots, ngram_sums, offsets, with_text_columns
+from riskframe.session import stored
 
 WINDOW, STEP = 48, 36
 SLOTS = 1 << 17
@@ -136,7 +137,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     counts = {r[0]: r[1] for r in known.groupBy("toxic label").count().collect()}
     sample = sample_by_class(known, "toxic label", [id_column], rows)  # at most about 2 x `rows` short rows
     read = docs.where(F.length(text) <= most_characters).join(F.broadcast(sample), id_column).select(text, "toxic label", id_column)
-    found = sorted(read.toLocalIterator(), key=lambda r: (str(r[2]), r[0]))
+    # written first, as collecting from an iterator would read the documents one task after another
+    found = sorted(stored(read, "labelled-texts").collect(), key=lambda r: (str(r[2]), r[0]))
     return train_toxicity([r[0] for r in found], np.array([r[1] for r in found], np.int64), counts.get(1, 0) / max(1, sum(counts.values())))
 
 
