@@ -1,7 +1,7 @@
 """Main text of web pages, without the parts that a site repeats on its pages.
 
-Every container element of a page is hashed with all it holds.  Spark counts on how many
-pages of a host each hash occurs; containers that recur across many pages are the site's
+Every container element of a page is hashed with all it holds.  Spark counts beside how many
+different articles of a host each hash occurs; containers that recur beside most of them are the site's
 template and are deleted.  Elements that never hold an article (scripts, menus, forms, footers) go by
 their names and roles, as do reader comments, adverts and notices, which may differ on every page.
 """
@@ -35,16 +35,20 @@ BLOCKS = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CONTAINERS = frozenset("aside blockquote details div dl fieldset figure footer form header menu nav ol section table ul".split())
 NEVER_TEXT = frozenset("aside button dialog footer form head menu nav select".split())
+EVERY_PAGE = 0  # stands for the page itself among the hashes of its elements
 # An open element of the key ends where one of these begins.
 ENDED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 HOLDERS = frozenset("ul ol dl table article body div section menu select".split())
 # Words in class, id or role that mark parts beside the article.
-BESIDE = re.compile(
-    r"(?:class|id|role)\s*=\s*(?:\"[^\"]*?|'[^']*?|)(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|"
-    r"footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|repl(?:y|ies)|search|share|sharing|sidebar|"
-    r"social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])",
-    re.I,
+COMMENTS = r"comments?|disqus|repl(?:y|ies)"
+WORDS = (
+    rf"(?:ads?|advert\w*|banner|breadcrumbs?|{COMMENTS}|complementary|consent|contentinfo|cookies?|footer|masthead|menu|modal|nav|navbar|navigation|"
+    r"newsletter|notices?|popup|promo\w*|related|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)"
 )
+VALUE = r"(?:class|id|role)\s*=\s*(?:\"[^\"]*?|'[^']*?|)"
+BESIDE = re.compile(rf"{VALUE}(?<![a-z]){WORDS}(?![a-z])", re.I)
+BESIDE_PARAGRAPH = re.compile(rf"{VALUE}(?<![\w-]){WORDS}(?![\w-])", re.I)  # the whole name: `share-price` is no sharing button
+COMMENTING = re.compile(rf"{VALUE}(?<![a-z])(?:{COMMENTS})(?![a-z])", re.I)
 
 
 class Page:
@@ -54,6 +58,7 @@ class Page:
         self.source = source
         self.names, self.parents, self.starts, self.ends, self.beside = ["html"], [-1], [0], [len(source)], [False]
         self.texts: list[tuple[int, int, str]] = []
+        self.commenting: set[int] = set()
         self.block = 0
         open_, at = [0], 0
         for tag in TAG.finditer(source):
@@ -75,7 +80,10 @@ class Page:
                 self.parents.append(open_[-1])
                 self.starts.append(tag.start())
                 self.ends.append(len(source))
-                self.beside.append(name in NEVER_TEXT or bool(tag["more"] and BESIDE.search(tag["more"])) and name not in ("body", "article", "main"))
+                marked = (BESIDE_PARAGRAPH if name == "p" else BESIDE).search(tag["more"]) if tag["more"] else None
+                self.beside.append(name in NEVER_TEXT or bool(marked) and name not in ("body", "article", "main"))
+                if marked and COMMENTING.search(tag["more"]):
+                    self.commenting.add(len(self.names) - 1)
                 open_.append(len(self.names) - 1)
         if at < len(source):
             self.texts.append((open_[-1], self.block, source[at:]))
@@ -96,13 +104,36 @@ class Page:
         """A hash of the source of each container element."""
         return {i: xxhash.xxh3_64_intdigest(self.source[self.starts[i] : self.ends[i]].encode("utf-8", "replace")) - (1 << 63) for i, n in enumerate(self.names) if n in CONTAINERS}
 
-    def main_text(self, template: frozenset[int] = frozenset()) -> str:
-        """The article's blocks, one a line, without elements whose hash is in `template`.
-
-        Without an `article` or `main` element the whole body counts as the article.
-        An element that holds over half of the article is never template: it is text that several pages carry.
-        """
-        dropped, inside, roots = list(self.beside), {"article": [False], "main": [False]}, []
+    def _sizes(self, kept: list[bool] | None = None) -> list[int]:
+        """The characters in each element, with all it holds; only those directly in elements of `kept`, if given."""
+        sizes = [0] * len(self.names)
+        for element, _, text in self.texts:
+            if kept is None or kept[element]:
+                sizes[element] += len(text.strip())
+        for i in range(len(sizes) - 1, 0, -1):
+            sizes[self.parents[i]] += sizes[i]
+        return sizes
+
+    def _wrappers(self) -> set[int]:
+        """Elements that look like parts beside the article but may hold it: those around the largest `article` or `main`,
+        or on a page without either, those with three quarters of its text.  Reader comments are never among them."""
+        sizes, around = self._sizes(), set()
+        for root in ("article", "main"):
+            if found := [i for i, name in enumerate(self.names) if name == root]:
+                at = self.parents[max(found, key=sizes.__getitem__)]
+                while at > 0:
+                    around.add(at)
+                    at = self.parents[at]
+                break
+        else:
+            around = {i for i, size in enumerate(sizes) if 4 * size > 3 * sizes[0]}
+        if around & self.commenting:
+            return set()
+        return {i for i in around if self.beside[i]}
+
+    def _article(self, beside: list[bool]) -> tuple[list[bool], list[bool]]:
+        """For each element whether it is dropped, and whether it belongs to the article."""
+        dropped, inside = list(beside), {"article": [False], "main": [False]}
         for i in range(1, len(self.names)):
             up = self.parents[i]
             dropped[i] = dropped[i] or dropped[up]
@@ -111,13 +142,23 @@ class Page:
         keep = next((flags for flags in inside.values() if any(flags)), [True] * len(self.names))
         for i, name in enumerate(self.names):  # a page's masthead; an article's own header holds its title
             dropped[i] = dropped[i] or (name == "header" and not (inside["article"][i] or inside["main"][i])) or i > 0 and dropped[self.parents[i]]
+        return dropped, keep
+
+    def main_text(self, template: frozenset[int] = frozenset()) -> str:
+        """The article's blocks, one a line, without elements whose hash is in `template`.
+
+        Without an `article` or `main` element the whole body counts as the article.
+        Where most of the article would go with an element around it, such as a form around the whole page, that element stays.
+        An element that holds over half of the article is never template: it is text that several pages carry.
+        """
+        dropped, keep = self._article(self.beside)
+        if wrappers := self._wrappers():
+            other = self._article([b and i not in wrappers for i, b in enumerate(self.beside)])
+            left, more = (self._sizes([k and not d for d, k in zip(*found)])[0] for found in ((dropped, keep), other))
+            if more > 3 * left:
+                dropped, keep = other
         if template:
-            sizes = [0] * len(self.names)
-            for element, _, text in self.texts:
-                if keep[element] and not dropped[element]:
-                    sizes[element] += len(text)
-            for i in range(len(sizes) - 1, 0, -1):
-                sizes[self.parents[i]] += sizes[i]
+            sizes = self._sizes([k and not d for d, k in zip(dropped, keep)])
             known = self.hashes()
             for i in range(1, len(self.names)):
                 dropped[i] = dropped[i] or dropped[self.parents[i]] or known.get(i) in template and 2 * sizes[i] <= sizes[0]
@@ -129,10 +170,11 @@ class Page:
         return "\n".join(line for line in lines if line)
 
 
-def extract_main_text(pages: DataFrame, html: str = "html", url: str = "url", keep: list[str] | None = None, pages_sharing: int = 5) -> DataFrame:
+def extract_main_text(pages: DataFrame, html: str = "html", url: str = "url", keep: list[str] | None = None, articles_sharing: int = 5, share: float = 0.5) -> DataFrame:
     """Add `text`, the main text of each page, to the columns `keep` (by default all others than `html`).
 
-    A container that occurs on at least `pages_sharing` pages of a host is template.
+    A container that occurs beside at least `articles_sharing` different articles of a host, and that `share` of them, is template.
+    An article that stands under several addresses counts once.
     Null and empty pages give an empty text; pages without a host share templates among each other.
     Repeated rows stay, and count once as evidence for a template.
     """
@@ -142,13 +184,17 @@ def extract_main_text(pages: DataFrame, html: str = "html", url: str = "url", ke
 
     def hashed(batches):
         for part in slices(batches, "html"):
-            found = [list(set(Page(h or "").hashes().values())) for h in part.column("html").to_pylist()]
+            read = [Page(h or "") for h in part.column("html").to_pylist()]
+            found = [[EVERY_PAGE, *set(p.hashes().values())] for p in read]
+            articles = pa.array([xxhash.xxh3_64_intdigest(p.main_text().encode("utf-8", "replace")) - (1 << 63) for p in read], pa.int64())
             counts = [len(f) for f in found]
             at = pa.array(np.repeat(np.arange(len(found)), counts), pa.int64())
-            yield pa.RecordBatch.from_arrays([part.column("host").take(at), part.column("page").take(at), pa.array([h for f in found for h in f], pa.int64())], names=["host", "page", "element"])
+            yield pa.RecordBatch.from_arrays([part.column("host").take(at), part.column("page").take(at), articles.take(at), pa.array([h for f in found for h in f], pa.int64())], names=["host", "page", "article", "element"])
 
-    elements = stored(source.select("host", "page", "html").mapInArrow(hashed, "host string, page bigint, element bigint").distinct(), "page-elements")
-    recurring = elements.groupBy("host", "element").count().where(F.col("count") >= pages_sharing).select("host", "element")
+    elements = stored(source.select("host", "page", "html").mapInArrow(hashed, "host string, page bigint, article bigint, element bigint").distinct(), "page-elements")
+    counts = elements.select("host", "article", "element").distinct().groupBy("host", "element").count().where(F.col("count") >= articles_sharing)
+    articles = counts.where(F.col("element") == EVERY_PAGE).select("host", F.col("count").alias("articles"))
+    recurring = counts.where(F.col("element") != EVERY_PAGE).join(articles, "host").where(F.col("count") >= share * F.col("articles")).select("host", "element")
     templates = elements.join(recurring, ["host", "element"]).groupBy("page").agg(F.collect_set("element").alias("template"))
     schema = StructType(pages.select(*kept).schema.fields).add("text", "string")
     arrow = to_arrow_schema(schema)

@@ -1,6 +1,7 @@
 """Main text, URL verdicts and nearest vectors on made-up rows."""
 
 import numpy as np
+import pytest
 
 from riskframe.llm.extraction import Page, extract_main_text
 from riskframe.llm.neighbours import hilbert_index, nearest_vectors
@@ -71,3 +72,29 @@ def test_nearest_vectors_against_brute_force(spark):
     assert [i for i, _ in found[750]] == [700, 701, 702, 703, 704]
     few = table.where("vec_id < 3")
     assert nearest_vectors(few, few).count() == 6 and nearest_vectors(few.where("false"), few).count() == 0
+
+
+BODY = "<h1>Title</h1><p>" + "The text of the article. " * 8 + "</p><p class='share-price'>Price 3.50</p>"
+FOUND = "Title\n" + ("The text of the article. " * 8).strip() + "\nPrice 3.50"
+
+
+@pytest.mark.parametrize("page", [
+    "<div class='content-sidebar-wrap'><article>{}</article></div><aside>Other</aside>",
+    "<div class='page no-sidebar'><main>{}</main><div class='sidebar'>Links</div></div><footer>Foot</footer>",
+    "<section id='search-results-page'><article>{}</article></section>",
+    "<div class='social-science'>{}</div>",
+    "<form action='/'><nav>Home</nav><div>{}</div><footer>Foot</footer></form>",
+    "<form><article>{}</article></form><p>Copyright</p>",
+    "<article>{}</article><section class='comments'><article>" + "A reader's comment. " * 60 + "</article></section>",
+])
+def test_article_survives_what_stands_around_it(page):
+    assert Page(f"<html><body>{page.format(BODY)}</body></html>").main_text() == FOUND
+
+
+def test_parts_shared_by_few_or_by_equal_articles_stay(spark):
+    table, menu = "<table><tr><td>shared table</td></tr></table>", "<div>site links</div>"
+    rows = [(i, f"https://a.example/{i}", f"<body>{menu}<p>Article {i} with some words of its own</p>{table if i < 5 else ''}</body>") for i in range(12)]
+    copies = [(100 + i, f"https://b.example/{i}", "<body><p>One article under many addresses</p><ul><li>its list</li></ul></body>") for i in range(8)]
+    found = {r["page_id"]: r["text"] for r in extract_main_text(spark.createDataFrame(rows + copies, "page_id int, url string, html string")).collect()}
+    assert all(("shared table" in found[i]) == (i < 5) and "site links" not in found[i] for i in range(12))
+    assert all(found[100 + i].endswith("its list") for i in range(8))
