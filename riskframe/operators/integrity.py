@@ -10,6 +10,17 @@ from pyspark.sql import functions as F
 MEASURES = ["rows", "repeated_rows", "missing_keys", "orphan_rows", "orphan_keys"]
 
 
+def repeated_rows(rows: DataFrame) -> DataFrame:
+    """One row, `repeated_rows`: the rows minus the distinct rows.
+
+    Rows are compared by a 128-bit digest of all their values, so a task keeps 16 bytes for each distinct row, however wide the table is.
+    """
+    values = [(F.col(c) + 0.0).alias(c) if kind in ("double", "float") else F.col(c) for c, kind in rows.dtypes]  # -0.0 equals 0.0
+    digests = rows.select(F.unhex(F.md5(F.to_json(F.struct(*values)).cast("binary"))).alias("digest"))
+    counts = digests.groupBy("digest").agg((F.count(F.lit(1)) - 1).alias("n"))
+    return counts.agg(F.sum("n").alias("repeated_rows"))  # a row even if there are none
+
+
 def link_report(histories: dict[str, DataFrame], links: list[tuple[str, str, DataFrame]]) -> DataFrame:
     """One row for each link (history, key column, table it leads to): rows, repeated rows, missing keys, and keys without a match.
 
@@ -24,8 +35,6 @@ def link_report(histories: dict[str, DataFrame], links: list[tuple[str, str, Dat
         parts.append(lost.select(*name, F.col("n").alias("orphan_rows"), F.lit(1).alias("orphan_keys")))
     for history, rows in histories.items():
         own = F.array(*[F.lit(key) for name, key, _ in links if name == history])
-        repeated = rows.groupBy(*rows.columns).agg((F.count(F.lit(1)) - 1).alias("repeated_rows"))
-        total = repeated.agg(F.sum("repeated_rows").alias("repeated_rows"))  # a row even if the history is empty
-        parts.append(total.select(F.lit(history).alias("history"), F.explode(own).alias("key_column"), "repeated_rows"))
+        parts.append(repeated_rows(rows).select(F.lit(history).alias("history"), F.explode(own).alias("key_column"), "repeated_rows"))
     together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     return together.groupBy("history", "key_column").agg(*[F.coalesce(F.sum(m), F.lit(0)).cast("bigint").alias(m) for m in MEASURES])
