@@ -11,6 +11,7 @@ from riskframe.operators.boosting import (
     BoostingSettings,
     binned_auc,
     classifier,
+    cross_validated_history,
     final_tree_count,
     grid_frame,
     importance_table,
@@ -87,6 +88,22 @@ def test_binned_auc_of_every_round_is_close_to_the_exact_one(spark):
         assert found[rounds] == pytest.approx(roc_auc(scored, "label", "score").first()["auc"], abs=0.001)
 
 
+def test_folds_grown_together_follow_the_single_fits(spark, monkeypatch):
+    rows = [(float(i % 97), float((i * 31) % 13), 1.0 if (i % 97) + 3 * (i * 31 % 13) + (i * 7) % 61 > 110 else 0.0, i % 3) for i in range(3000)]
+    df = spark.createDataFrame(rows, "a double, b double, label double, fold int")
+    matrix = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(df)
+    settings = BoostingSettings(max_rounds=10, folds=3, max_depth=3)
+    singles = [
+        dict(binned_auc(staged_counts(matrix.where(F.col("fold") == f), classifier(settings, 10).fit(matrix.where(F.col("fold") != f))), ["round"]).collect())
+        for f in range(3)
+    ]
+    monkeypatch.setattr(GBTClassifier, "fit", None)  # no round is fitted a second time
+    history = cross_validated_history(matrix, settings)
+    assert [i for i, _, _ in history] == list(range(1, 11))
+    for i, mean, _ in history:
+        assert mean == pytest.approx(sum(s[i] for s in singles) / 3, abs=0.01)
+
+
 def test_grid_refits_the_best_pair(spark):
     rows = [(float(i % 7), float((i * 3) % 11), 1.0 if (i % 7 > 3) != (i * 3 % 11 > 5) else 0.0, i // 7 % 2) for i in range(400)]
     df = spark.createDataFrame(rows, "a double, b double, label double, fold int")
