@@ -21,7 +21,7 @@ from riskframe.operators.boosting import (
     tune_grid,
 )
 from riskframe.operators.metrics import roc_auc
-from riskframe.operators.sampling import stratified_folds, stratified_holdout
+from riskframe.operators.sampling import stratified_folds, stratified_holdout, stratified_rank
 from riskframe.operators.submission import TemplateError, attach_scores, check_template
 
 
@@ -45,6 +45,11 @@ def test_folds_are_balanced_and_independent_of_partitioning(spark):
     assert all(counts[(0, f)] == 18 and counts[(1, f)] == 2 for f in range(5))
 
 
+def test_ranks_do_not_depend_on_the_number_of_buckets(spark):
+    few, many = (stratified_rank(_labels(spark), "TARGET", "SK_ID_CURR", 5, rows_per_bucket=n)[0] for n in (1000, 7))
+    assert sorted(few.collect()) == sorted(many.collect())
+
+
 def test_template_is_filled_by_key(spark):
     template = spark.createDataFrame([(2, 0.5), (1, 0.5)], "SK_ID_CURR long, TARGET double")
     scores = spark.createDataFrame([(1, 0.1), (2, 0.9), (3, 0.3)], "SK_ID_CURR long, score double")
