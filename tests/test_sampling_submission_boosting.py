@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -20,6 +21,7 @@ from riskframe.operators.boosting import (
     stop_point,
     tune_grid,
 )
+from riskframe.operators.fold_boosting import _sums
 from riskframe.operators.metrics import roc_auc
 from riskframe.operators.sampling import stratified_folds, stratified_holdout, stratified_rank
 from riskframe.operators.submission import TemplateError, attach_scores, check_template
@@ -109,6 +111,18 @@ def test_folds_grown_together_follow_the_single_fits(spark, monkeypatch):
         assert mean == pytest.approx(sum(s[i] for s in singles) / 3, abs=0.01)
 
 
+def test_sums_by_bin_are_exact_in_any_row_order():
+    random = np.random.default_rng(3)
+    block = (random.integers(0, 32, (4, 5000)).astype(np.uint8), random.choice([-1.0, 1.0], 5000), random.integers(0, 2, 5000), random.normal(size=(2, 5000)))
+    order = random.permutation(5000)
+    sums = _sums(block, [], None, False, 32)
+    assert np.array_equal(sums, _sums(tuple(part[..., order] for part in block), [], None, False, 32))
+    bins, sign, held_out, margins = block
+    used = (held_out != 1) & (bins[2] == 7)
+    assert sums[1, 1, 2, 0, 7] == used.sum()
+    assert sums[0, 1, 2, 0, 7] == pytest.approx((4 * sign / (1 + np.exp(2 * sign * margins[1])))[used].sum(), abs=1e-3)
+
+
 def test_grid_refits_the_best_pair(spark):
     rows = [(float(i % 7), float((i * 3) % 11), 1.0 if (i % 7 > 3) != (i * 3 % 11 > 5) else 0.0, i // 7 % 2) for i in range(400)]
     df = spark.createDataFrame(rows, "a double, b double, label double, fold int")
