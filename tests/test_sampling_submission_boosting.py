@@ -17,6 +17,7 @@ from riskframe.operators.boosting import (
     grid_frame,
     importance_table,
     probability_of_default,
+    refit,
     staged_counts,
     stop_point,
     tune_grid,
@@ -123,6 +124,14 @@ def test_sums_by_bin_are_exact_in_any_row_order():
     assert sums[0, 1, 2, 0, 7] == pytest.approx((4 * sign / (1 + np.exp(2 * sign * margins[1])))[used].sum(), abs=1e-3)
 
 
+def test_the_final_fit_is_shared_by_all_tasks(spark, monkeypatch):
+    df = spark.createDataFrame([(float(i), float(i % 2)) for i in range(100)], "a double, label double").coalesce(1)
+    matrix = VectorAssembler(inputCols=["a"], outputCol="features").transform(df)
+    monkeypatch.setattr(GBTClassifier, "fit", lambda self, rows: rows.rdd.glom().map(len).collect())
+    pieces = refit(matrix, BoostingSettings(), [(1, 0.5, 0.0)]).model
+    assert sum(pieces) == 100 and max(pieces) <= 2 * 100 / spark.sparkContext.defaultParallelism
+
+
 def test_grid_refits_the_best_pair(spark):
     rows = [(float(i % 7), float((i * 3) % 11), 1.0 if (i % 7 > 3) != (i * 3 % 11 > 5) else 0.0, i // 7 % 2) for i in range(400)]
     df = spark.createDataFrame(rows, "a double, b double, label double, fold int")
