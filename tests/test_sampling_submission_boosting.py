@@ -122,6 +122,24 @@ def test_sums_by_bin_leave_out_the_held_out_rows():
     assert sums[0, 1, 2, 0, 7] == pytest.approx((4 * sign / (1 + np.exp(2 * sign * margins[1])))[used].sum())
 
 
+def test_features_summed_in_pairs_give_the_sums_of_single_ones(monkeypatch):
+    random = np.random.default_rng(4)
+    rows = 10_000
+    bins, sign, held_out = random.integers(0, 32, (5, rows)).astype(np.uint8), random.choice([-1.0, 1.0], rows), random.integers(0, 3, rows)
+    block = (bins, sign, held_out, random.normal(size=(2, rows)))
+    levels, smaller = [(np.array([[1], [4]]), np.array([[15], [12]]))], np.array([[0], [1]])
+    calls = []
+    count = np.bincount
+    monkeypatch.setattr(np, "bincount", lambda *args: calls.append(1) or count(*args))
+    for above, side in (([], None), (levels, smaller)):
+        calls.clear()
+        whole = _sums(block, above, side, False, 32)
+        assert len(calls) == 2 * 2 * 3  # residuals and rows of two folds; five features make three pairs
+        parts = [_sums((bins[:, at : at + 100], sign[at : at + 100], held_out[at : at + 100], block[3][:, at : at + 100]), above, side, False, 32) for at in range(0, rows, 100)]
+        assert (whole[1] == sum(parts)[1]).all() and whole[0] == pytest.approx(sum(parts)[0], abs=1e-9)
+        assert (_sums(block, above, side, False, 32, counted=False) == whole[:1]).all()
+
+
 def test_the_final_fit_is_shared_by_all_tasks(spark, monkeypatch):
     df = spark.createDataFrame([(float(i), float(i % 2)) for i in range(100)], "a double, label double").coalesce(1)
     matrix = VectorAssembler(inputCols=["a"], outputCol="features").transform(df)
