@@ -66,9 +66,14 @@ def benchmark_overlaps(
     reach = max(map(len, LONG_MASKS)) + passage
     first = F.greatest(F.col("item_at") - passage, F.lit(0), F.col("item_at") - F.col("at"))
     last = F.least(F.col("item_at") + reach, F.size("item_words")) - 1
-    shift = F.col("at") - F.col("item_at")
-    equal = F.size(F.filter(F.sequence(first, last), lambda i: F.get("item_words", i) == F.get("words", i + shift)))
-    compared = hits.select("id", "item", "version", F.size("item_words").alias("size"), equal.alias("matched"))
+
+    def near(words: str, start: Column) -> Column:
+        return F.slice(words, start + 1, last - first + 1).alias(words)
+
+    # A long text may have many hits, and Spark holds all of them at once: each takes only the words around it along.
+    around = hits.select("id", "item", "version", F.size("item_words").alias("size"), near("words", first + F.col("at") - F.col("item_at")), near("item_words", first))
+    equal = F.size(F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.get("item_words", i) == F.get("words", i)))
+    compared = around.select("id", "item", "version", "size", equal.alias("matched"))
     # compared after the aggregation: as a condition of the join it would make Spark copy all words for each position
     best = compared.groupBy("id", "item", "version").agg(F.max("matched").alias("matched_words"), F.max("size").alias("size"))
     enough = F.col("matched_words") >= similarity * F.least(F.col("size"), F.lit(passage))

@@ -206,3 +206,14 @@ def test_short_items_are_found_with_any_fifth_of_their_words_replaced(spark, mon
     quoted = {(d, size) for d, size, replaced, _ in docs if size >= 4 and replaced == size // 5}
     assert quoted <= found
     assert all(size - replaced >= 0.8 * min(size, 25) for d, size, replaced, _ in docs if (d, size) in found)
+
+
+def test_hits_in_long_texts_take_only_nearby_words_along(spark, capsys):
+    """Each hit is a row of its own, so with the whole text in it, memory would grow with the square of the text's length."""
+    item = " ".join(f"w{i}" for i in range(25))
+    docs = spark.createDataFrame([(1, f"{item} " * 40), (2, "before " * 500 + item)], "doc_id int, text string")
+    found = benchmark_overlaps(docs, spark.createDataFrame([(7, item)], "item_id int, text string"))
+    found.explain()
+    comparisons = [line for line in capsys.readouterr().out.splitlines() if "lambdafunction" in line]
+    assert comparisons and not any("item_at" in line for line in comparisons)
+    assert {tuple(r) for r in found.collect()} == {(1, 7, 25), (2, 7, 25)}
