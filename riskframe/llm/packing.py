@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 from riskframe.llm.words import SLICE_BYTES, WordTable, offsets
 
 # Characters that change their meaning next to white space or as part of a special token: such texts are encoded whole.
-SPECIAL = re.compile("[\x1c-\x1fΣ]|<\\|")
+SPECIAL = ("\x1c", "\x1d", "\x1e", "\x1f", "Σ", "<|")
 LATIN = re.compile("[!-~\xa1-\xff]+")
 
 
@@ -44,6 +44,7 @@ class TextEncoder:
         self.merge = self.tokenizer.model.tokenize
         if self.by_word:
             self.pieces = regex.compile(steps[0]["pattern"]["Regex"]).findall
+            self.ends = {sign for sign in ",.;:!?" if self.pieces(f"a{sign}") == ["a", sign]}  # most words that are not plain letters end with one
             shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
             hidden = [b for b in range(256) if b not in shown]
             self.as_sign = {b: 256 + i for i, b in enumerate(hidden)}
@@ -60,8 +61,12 @@ class TextEncoder:
             self.known, self.ids = {}, np.zeros(0, np.uint32)
         fresh, counts, known = [], [], self.known
         for word in words:
-            if LATIN.fullmatch(word):
-                ids = [i for p in ((word,) if word.isalpha() else self.pieces(word)) for i in (known.get(p) or self._piece(p))]
+            if word.isascii() and word.isalpha():
+                ids = known.get(word) or self._piece(word)
+            elif LATIN.fullmatch(word):
+                start, end = word[:-1], word[-1]
+                parts = (word,) if word.isalpha() else (start, end) if end in self.ends and start.isalpha() else self.pieces(word)
+                ids = [i for p in parts for i in (known.get(p) or self._piece(p))]
             else:
                 ids = self.tokenizer.encode(word, add_special_tokens=False).ids
             fresh += ids
@@ -75,7 +80,7 @@ class TextEncoder:
         out: list[np.ndarray] = []
         for first, stop in _runs(texts):
             part = [t or "" for t in texts[first:stop]]
-            alone = {i for i, t in enumerate(part) if not self.by_word or SPECIAL.search(t)}
+            alone = {i for i, t in enumerate(part) if not self.by_word or any(s in t for s in SPECIAL)}
             words = [[] if i in alone else t.lower().split() for i, t in enumerate(part)]
             numbers = self.table.numbers([w for text in words for w in text])
             starts, counts = self.table.rows[numbers].T

@@ -217,3 +217,12 @@ def test_hits_in_long_texts_take_only_nearby_words_along(spark, capsys):
     comparisons = [line for line in capsys.readouterr().out.splitlines() if "lambdafunction" in line]
     assert comparisons and not any("item_at" in line for line in comparisons)
     assert {tuple(r) for r in found.collect()} == {(1, 7, 25), (2, 7, 25)}
+
+
+def test_words_with_signs_around_them_get_the_ids_of_the_whole_text():
+    words = ["word", "Élan", "12", "x1", "ª", "", "\x7f", "\x00a", "don't", "日本"]
+    signs = ["", *",.;:!?", "?!", ").", "¿", "\x1c", "…"]
+    texts = [f"{before}{word}{after}" for word in words for before in signs for after in signs]
+    encoded = TextEncoder(TOKENIZER)([*texts, " ".join(texts)])
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    assert [list(ids) for ids in encoded] == [tokenizer.encode(t, add_special_tokens=False).ids for t in [*texts, " ".join(texts)]]
